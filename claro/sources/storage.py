@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +23,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; streaming state and restartable jobs cannot run without one."""
+    """The shared checkpoint folder; streaming state and restartable jobs cannot run without one.
+
+    A cluster must name it in ``spark.checkpoint.dir``. Only a session running in local mode, where driver and
+    executors share one machine, gets a fresh temporary folder when none is set.
+    """
     folder = checkpoint_dir(spark)
-    if folder is None:
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-    return folder
+    if folder is not None:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="claro-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
 
 
 def materialize(df: DataFrame) -> DataFrame:
