@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claro.functions.numbers import clean_number_text, format_br, is_reject, num
-from claro.functions.text import col, fold
+from claro.functions.text import WHITESPACE, col, fold
 from claro.operators import aggregate as agg
 from claro.operators import filters as flt
 from claro.operators import profile as prof
@@ -249,3 +249,148 @@ def facet_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
         {"uf": ["SP", "RJ"], "sexo": ["F"], "faixa_etaria": []},
         ["uf", "sexo", "faixa_etaria"],
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---------------------------------------------
+# Independent statements of what the jobs above return, used by the tests to check them.
+
+
+def _ws_sql() -> str:
+    return "||".join(f"chr({ord(c)})" for c in WHITESPACE)
+
+
+def num_sql(column: str) -> str:
+    """The number-reading rule as a DuckDB expression over ``column``."""
+    t = f"trim({column}, {_ws_sql()})"
+    value = (
+        f"CASE WHEN regexp_full_match({t}, '-?[0-9]{{1,3}}(\\.[0-9]{{3}})+(,[0-9]+)?') "
+        f"THEN TRY_CAST(replace(replace({t}, '.', ''), ',', '.') AS DOUBLE) "
+        f"WHEN regexp_full_match({t}, '-?[0-9]+,[0-9]+') THEN TRY_CAST(replace({t}, ',', '.') AS DOUBLE) "
+        f"WHEN regexp_full_match({t}, '[+-]?(([0-9](_?[0-9])*)?\\.[0-9](_?[0-9])*|[0-9](_?[0-9])*\\.?)([eE][+-]?[0-9](_?[0-9])*)?') "
+        f"THEN TRY_CAST(replace({t}, '_', '') AS DOUBLE) END"
+    )
+    return f"(CASE WHEN isfinite({value}) THEN {value} END)"
+
+
+def _reject_sql(column: str) -> str:
+    return f"({column} IS NOT NULL AND {column} <> '' AND {num_sql(column)} IS NULL)"
+
+
+PARSE_NUMBERS_SQL = f"SELECT DISTINCT valor, {num_sql('valor')} AS numero FROM outpatient_production"
+
+GROUP_SUM_BY_MUNICIPALITY_SQL = f"""
+SELECT municipio_codigo, count(*) AS registros,
+       coalesce(sum({num_sql('valor')}), 0) AS soma_valor, coalesce(sum({num_sql('qtd')}), 0) AS soma_qtd
+FROM outpatient_production GROUP BY municipio_codigo"""
+
+GROUP_SUM_BY_PROCEDURE_SQL = f"""
+SELECT 0 AS nivel, procedimento, count(*) AS registros,
+       coalesce(sum({num_sql('qtd')}), 0) AS soma_qtd, coalesce(sum({num_sql('valor')}), 0) AS soma_valor
+FROM outpatient_production GROUP BY procedimento
+UNION ALL
+SELECT 1, NULL, count(*), coalesce(sum({num_sql('qtd')}), 0), coalesce(sum({num_sql('valor')}), 0)
+FROM outpatient_production"""
+
+GLOBAL_AMOUNTS_SQL = f"""
+WITH t AS (SELECT count(*) AS registros, coalesce(sum({num_sql('valor')}), 0) AS soma_valor,
+                  coalesce(sum({num_sql('qtd')}), 0) AS soma_qtd FROM outpatient_production)
+SELECT 0 AS nivel, * FROM t WHERE registros > 0
+UNION ALL SELECT 1, * FROM t"""
+
+OUTPATIENT_REJECTS_SQL = f"""
+SELECT 'valor' AS coluna, count(*) FILTER (WHERE {_reject_sql('valor')}) AS rejeitados FROM outpatient_production
+UNION ALL
+SELECT 'qtd', count(*) FILTER (WHERE {_reject_sql('qtd')}) FROM outpatient_production"""
+
+RANKED_STATES_SQL = """
+SELECT sg_uf_not, count(*) AS registros,
+       row_number() OVER (ORDER BY count(*) DESC, sg_uf_not ASC NULLS LAST) AS ordem
+FROM dengue_cases GROUP BY sg_uf_not"""
+
+CAPPED_MUNICIPALITIES_SQL = f"""
+WITH g AS (SELECT municipio, count(*) AS registros, coalesce(sum({num_sql('valor')}), 0) AS soma_valor
+           FROM outpatient_production GROUP BY municipio),
+     n AS (SELECT count(*) AS grupos FROM g)
+SELECT * FROM (SELECT 0 AS nivel, municipio, registros, soma_valor FROM g
+               ORDER BY soma_valor DESC, registros DESC, municipio ASC NULLS LAST LIMIT 100), n
+UNION ALL
+SELECT 1, NULL, (SELECT sum(registros) FROM g), (SELECT coalesce(sum(soma_valor), 0) FROM g), grupos FROM n"""
+
+DENGUE_BY_MUNICIPALITY_SQL = """
+WITH g AS (SELECT nu_ano, id_municip, count(*) AS registros FROM dengue_cases
+           WHERE classi_fin IN ('10', '11', '12') GROUP BY nu_ano, id_municip)
+SELECT 0 AS nivel, nu_ano, id_municip, registros,
+       row_number() OVER (ORDER BY registros DESC, nu_ano ASC NULLS LAST, id_municip ASC NULLS LAST) AS ordem FROM g
+UNION ALL
+SELECT 1, NULL, NULL, coalesce(sum(registros), 0), 0 FROM g"""
+
+PROCEDURE_SPEND_BY_STATE_SQL = f"""
+SELECT 0 AS nivel, uf, ano, count(*) AS registros, coalesce(sum({num_sql('valor')}), 0) AS soma_valor,
+       coalesce(sum({num_sql('qtd')}), 0) AS soma_qtd, count(*) FILTER (WHERE {_reject_sql('valor')}) AS rejeitados_valor
+FROM outpatient_production GROUP BY uf, ano
+UNION ALL
+SELECT 1, NULL, NULL, count(*), coalesce(sum({num_sql('valor')}), 0), coalesce(sum({num_sql('qtd')}), 0),
+       count(*) FILTER (WHERE {_reject_sql('valor')})
+FROM outpatient_production"""
+
+FILTER_STATES_CONFIRMED_SQL = """
+SELECT nu_notific, sg_uf_not, classi_fin, id_municip FROM dengue_cases
+WHERE (sg_uf_not IN ('SP', 'RJ') OR sg_uf_not IS NULL) AND classi_fin IN ('10')"""
+
+FILTER_LENIENT_STATE_SEX_SQL = f"""
+SELECT nu_notific, sg_uf_not, cs_sexo FROM dengue_cases
+WHERE lower(trim(coalesce(sg_uf_not, 'None'), {_ws_sql()})) IN ('sp')
+  AND lower(trim(coalesce(cs_sexo, 'None'), {_ws_sql()})) IN ('f', 'none')"""
+
+SELECT_STRICT_COLUMNS_SQL = "SELECT uf, valor, endereco_cep FROM outpatient_production"
+
+SEARCH_NEIGHBOURHOOD_SQL = """
+SELECT nu_notific, endereco_bairro FROM dengue_cases
+WHERE contains(strip_accents(lower(endereco_bairro)), 'jardim esperanca')"""
+
+COUNT_CONFIRMED_2024_SQL = """
+SELECT count(*) AS registros FROM dengue_cases WHERE classi_fin IN ('10', '11', '12') AND nu_ano IN ('2024')"""
+
+LOCAL_QUERY_OUTPATIENT_SQL = f"""
+WITH f AS (SELECT * FROM outpatient_production WHERE (uf IN ('SP') OR uf IS NULL) AND ano IN ('2023', '2024')),
+     g AS (SELECT uf, sexo, count(*) AS registros, coalesce(sum({num_sql('valor')}), 0) AS soma_valor,
+                  coalesce(sum({num_sql('qtd')}), 0) AS soma_qtd FROM f GROUP BY uf, sexo)
+SELECT 0 AS nivel, uf, sexo, registros, soma_valor, soma_qtd,
+       row_number() OVER (ORDER BY soma_valor DESC, registros DESC, uf ASC NULLS LAST, sexo ASC NULLS LAST) AS ordem
+FROM g
+UNION ALL
+SELECT 1, NULL, NULL, count(*), coalesce(sum({num_sql('valor')}), 0), coalesce(sum({num_sql('qtd')}), 0), 0 FROM f"""
+
+DISTINCT_COUNTS_EXACT_SQL = """
+SELECT coluna, ordinal, distintos FROM (
+  SELECT 'uf' AS coluna, 1 AS ordinal, count(DISTINCT uf) AS distintos FROM outpatient_production
+  UNION ALL SELECT 'municipio', 2, count(DISTINCT municipio) FROM outpatient_production
+  UNION ALL SELECT 'municipio_codigo', 3, count(DISTINCT municipio_codigo) FROM outpatient_production
+  UNION ALL SELECT 'ano', 4, count(DISTINCT ano) FROM outpatient_production
+  UNION ALL SELECT 'competencia', 5, count(DISTINCT competencia) FROM outpatient_production
+  UNION ALL SELECT 'procedimento', 6, count(DISTINCT procedimento) FROM outpatient_production
+  UNION ALL SELECT 'sexo', 7, count(DISTINCT sexo) FROM outpatient_production
+  UNION ALL SELECT 'faixa_etaria', 8, count(DISTINCT faixa_etaria) FROM outpatient_production
+  UNION ALL SELECT 'qtd', 9, count(DISTINCT qtd) FROM outpatient_production
+  UNION ALL SELECT 'valor', 10, count(DISTINCT valor) FROM outpatient_production
+  UNION ALL SELECT 'endereco_cep', 11, count(DISTINCT endereco_cep) FROM outpatient_production)"""
+
+TOP_MUNICIPALITIES_SQL = """
+SELECT id_municip AS valor, count(*) AS registros,
+       row_number() OVER (ORDER BY count(*) DESC, id_municip ASC NULLS LAST) AS ordem
+FROM dengue_cases GROUP BY id_municip ORDER BY ordem LIMIT 10"""
+
+FACET_PANEL_SQL = """
+SELECT 'uf' AS faceta, uf AS valor, count(*) AS registros FROM outpatient_production WHERE sexo IN ('F') GROUP BY uf
+UNION ALL
+SELECT 'sexo', sexo, count(*) FROM outpatient_production WHERE uf IN ('SP', 'RJ') GROUP BY sexo
+UNION ALL
+SELECT 'faixa_etaria', faixa_etaria, count(*) FROM outpatient_production
+WHERE uf IN ('SP', 'RJ') AND sexo IN ('F') GROUP BY faixa_etaria"""
+
+MUNICIPALITY_FACET_SQL = """
+WITH c AS (SELECT municipio AS valor, count(*) AS registros FROM outpatient_production
+           WHERE uf IN ('SP') AND contains(strip_accents(lower(municipio)), 'sao') GROUP BY municipio)
+SELECT valor, registros, row_number() OVER (ORDER BY registros DESC, valor ASC NULLS LAST) AS ordem,
+       (SELECT count(*) FROM c) AS total_distintos, (SELECT count(*) FROM c) > 200 AS truncado
+FROM c ORDER BY ordem LIMIT 200"""
