@@ -49,23 +49,53 @@ def is_reject(c: Column | str) -> Column:
     return v.isNotNull() & (v != "") & num(v).isNull()
 
 
-def clean_number_text(x: Column) -> Column:
-    """Text of a sum: integer digits when integral, otherwise rounded to 6 decimals without trailing zeros."""
-    integral = F.floor(x) == x
-    small = F.abs(x) < F.lit(1e37)
-    as_int = F.when(small, x.cast("decimal(38,0)").cast("string")).otherwise(F.format_string("%.0f", x))
-    rounded = F.round(x, 6).cast("decimal(38,6)").cast("string")
-    as_dec = F.regexp_replace(F.regexp_replace(rounded, "0+$", ""), r"\.$", "")
-    return F.when(x.isNull(), F.lit(None)).when(integral, as_int).otherwise(as_dec)
-
-
 def clean_number(x: Column) -> Column:
     """Numeric twin of :func:`clean_number_text`: the value rounded to 6 decimals (integral values unchanged)."""
     return F.when(F.floor(x) == x, x).otherwise(F.round(x, 6))
 
 
+_SCALE = 2.0**62  # the fraction of a double of magnitude >= 2**-10 is an integer multiple of 2**-62
+
+
+def _rounded_parts(x: Column, digits: int) -> tuple[Column, Column]:
+    """(integer part, fraction in units of 10**-digits) of |x| rounded from its exact binary value, ties to even.
+
+    ``frac * 2**62`` is an exact integer for every |x| >= 2**-10 (smaller values are far below the rounding point for
+    the digits used here); the units and the remainder come from exact decimal integer arithmetic, so no shortest-text
+    rounding of the double intervenes. The integer part is exact below 2**63.
+    """
+    a = F.abs(x)
+    whole = F.floor(a)
+    k = ((a - whole) * F.lit(_SCALE)).cast("bigint").cast("decimal(38,0)") * F.lit(10**digits).cast("decimal(38,0)")
+    scale = F.lit(2**62).cast("decimal(38,0)")
+    rem = k % scale
+    units = ((k - rem) / scale).cast("bigint")
+    half = F.lit(2**61).cast("decimal(38,0)")
+    units = units + F.when(rem > half, 1).when(rem == half, units % 2).otherwise(0)
+    carry = F.floor(units / F.lit(10**digits))
+    return (whole + carry).cast("decimal(38,0)"), units % F.lit(10**digits)
+
+
+def clean_number_text(x: Column) -> Column:
+    """Text of a sum: integer digits when integral, otherwise rounded to 6 decimals without trailing zeros."""
+    whole, micros = _rounded_parts(x, 6)
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    fraction = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
+    integral = F.when(F.abs(x) < F.lit(9.2e18), x.cast("bigint").cast("string")).otherwise(F.format_string("%.0f", x))
+    decimal = F.concat(sign, whole.cast("string"), F.when(fraction == "", F.lit("")).otherwise(F.concat(F.lit("."), fraction)))
+    return F.when(x.isNull(), F.lit(None)).when(F.floor(x) == x, integral).otherwise(decimal)
+
+
 def format_br(x: Column) -> Column:
-    """Brazilian notation with 2 decimals: ``2.500``, ``2.704,75``; a trailing ``,00`` is dropped."""
-    plain = F.format_number(x, 2)  # 1,234.50 (rounded from the exact binary value)
-    swapped = F.translate(plain, ",.", ".,")  # 1.234,50
-    return F.regexp_replace(swapped, ",00$", "")
+    """Brazilian notation with 2 decimals: ``2.500``, ``2.704,75``; a trailing ``,00`` is dropped.
+
+    Rounded from the exact binary value of the double (as Python's ``format`` does), not from its shortest text.
+    """
+    whole, cents = _rounded_parts(x, 2)
+    digits = F.translate(F.format_number(whole, 0), ",", ".")
+    text = F.concat(
+        F.when(x < 0, F.lit("-")).otherwise(F.lit("")),
+        digits,
+        F.when(cents == 0, F.lit("")).otherwise(F.concat(F.lit(","), F.lpad(cents.cast("string"), 2, "0"))),
+    )
+    return F.when(x.isNotNull(), text)
