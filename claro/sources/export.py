@@ -43,18 +43,28 @@ def csv_header(names: Sequence[str], sep: str = ";") -> str:
     return BOM + sep.join(q(n) for n in names)
 
 
-def write_single_text(lines: DataFrame, path: str, header: str | None = None) -> None:
-    """Write ``lines`` (one string column) as one text file, ``header`` first; lines end with '\\n'.
+def write_single_text(lines: DataFrame, path: str, header: str | None = None, order: str | None = None) -> None:
+    """Write ``lines`` (one string column, plus the sort column ``order`` when given) as one text file, ``header``
+    first; every line ends with '\\n'.
 
-    The file is assembled by one task, which is what a single spreadsheet file means; Spark's commit protocol makes the
-    write atomic (a failed job leaves no file behind in ``path``).
+    The file is assembled by one task, which is what a single spreadsheet file means. Lines carry an explicit sort key
+    (header first, then ``order``) sorted inside that one partition, so the file order never depends on how partitions
+    are concatenated. Spark's commit protocol makes the write atomic.
     """
     spark = lines.sparkSession
-    body = lines.toDF("value")
+    key = F.col(order).cast("double") if order else F.lit(1.0)
+    body = lines.select(F.col(lines.columns[0]).alias("value"), key.alias("_k"))
     if header is not None:
-        head = spark.createDataFrame([(header,)], "value string")
+        head = spark.createDataFrame([(header, float("-inf"))], "value string, _k double")
         body = head.unionByName(body)
-    body.coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(path)
+    (
+        body.repartition(1)
+        .sortWithinPartitions("_k")
+        .select("value")
+        .write.mode("overwrite")
+        .option("lineSep", "\n")
+        .text(path)
+    )
 
 
 def detail_csv_records(df: DataFrame, sep: str = ";") -> DataFrame:
@@ -107,8 +117,8 @@ def export_summary_csv(rows: DataFrame, group_by: Sequence[str], path: str | Non
         names = [c for c in rows.columns if c != "ordem"]
         dtypes = dict(rows.dtypes)
         cells = [plain_number(col(c)) if dtypes[c] == "double" else col(c) for c in names]
-        lines = rows.orderBy("ordem").select(csv_record(cells, sep).alias("value"))
-        write_single_text(lines, path, csv_header(names, sep))
+        lines = rows.select(csv_record(cells, sep).alias("value"), "ordem")
+        write_single_text(lines, path, csv_header(names, sep), order="ordem")
     return rows
 
 
@@ -141,9 +151,8 @@ def json_documents(
 def export_result_json(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Write the documents as JSON lines, header first, in one file."""
     if path is not None:
-        header = docs.filter(F.col("tipo") == "cabecalho").select("conteudo")
-        lines = docs.filter(F.col("tipo") == "linha").select("conteudo")
-        write_single_text(header.unionByName(lines), path)
+        lines = docs.select("conteudo", F.when(F.col("tipo") == "cabecalho", 0).otherwise(1).alias("_first"))
+        write_single_text(lines, path, order="_first")
     return docs
 
 
@@ -159,7 +168,7 @@ def cap_rows(df: DataFrame, cap: int = SHEET_ROWS) -> tuple[DataFrame, DataFrame
 def sanitize_cells(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """``(rows, notice)``: ``column`` cleaned for spreadsheets with a ``cortado`` flag, and a count of cut cells."""
     clean, cut = sanitize_cell(col(column))
-    rows = df.withColumn(column, clean).withColumn("cortado", cut)
+    rows = df.select(*[clean.alias(c) if c == column else col(c) for c in df.columns], cut.alias("cortado"))
     notice = rows.agg(F.count_if(F.col("cortado")).alias("cortadas")).filter(F.col("cortadas") > 0).select(
         F.format_string("%d célula(s) cortada(s) no limite de caracteres.", F.col("cortadas")).alias("aviso")
     )
