@@ -17,6 +17,7 @@ from claro.functions.numbers import num
 from claro.functions.text import col, fold_search, trim_ws
 from claro.operators.filters import filter_condition, require_columns, search_term
 from claro.operators.ordering import rank_rows, rank_small
+from claro.sources.tables import spread
 
 EXACT_DISTINCT_LIMIT = 2_000_000
 # Relative standard deviation of the estimate; 1 % keeps the error of every column well inside 5 %.
@@ -48,7 +49,7 @@ def per_column(df: DataFrame, stats: dict[str, Any]) -> DataFrame:
     a row even when the base is empty.
     """
     valor = F.col("valor")
-    stats_df = unpivot(df).groupBy("ordinal").agg(*[fn(valor).alias(key) for key, fn in stats.items()])
+    stats_df = unpivot(spread(df)).groupBy("ordinal").agg(*[fn(valor).alias(key) for key, fn in stats.items()])
     return (
         F.broadcast(column_list(df))
         .join(stats_df, "ordinal", "left")

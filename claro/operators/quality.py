@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from claro.functions.numbers import is_reject, num
 from claro.functions.text import col, trim_ws
 from claro.operators.profile import NUMERIC_SHARE, column_list, unpivot
+from claro.sources.tables import spread
 
 INTEGER = r"\A[+-]?\d(_?\d)*\z"
 NUMBER = r"(?i)\A[+-]?(((\d(_?\d)*)?\.\d(_?\d)*|\d(_?\d)*\.?)([eE][+-]?\d(_?\d)*)?|nan|inf|infinity)\z"
@@ -107,7 +108,7 @@ def violations(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
     checks = F.array(
         *[F.struct(F.lit(r.coluna).alias("coluna"), violation(col(r.coluna), r).alias("regra")) for r in mine]
     )
-    found = df.select("*", F.explode(F.filter(checks, lambda c: c["regra"].isNotNull())).alias("_v"))
+    found = spread(df).select("*", F.explode(F.filter(checks, lambda c: c["regra"].isNotNull())).alias("_v"))
     return found.select(*[col(c) for c in df.columns], F.col("_v.coluna").alias("coluna"), F.col("_v.regra").alias("regra"))
 
 
@@ -135,7 +136,7 @@ def quality_sheet(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
             rule_check = (F.when(F.col("ordinal") == i, hit) if rule_check is None else rule_check.when(F.col("ordinal") == i, hit))
     violated = F.lit(False) if rule_check is None else F.coalesce(rule_check.otherwise(F.lit(False)), F.lit(False))
     stats = (
-        unpivot(df)
+        unpivot(spread(df))
         .groupBy("ordinal")
         .agg(
             F.count(F.lit(1)).alias("registros"),

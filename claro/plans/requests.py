@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claro.functions.numbers import num
 from claro.functions.text import col, parse_pairs, split_list
-from claro.sources.tables import as_text, read_table
+from claro.sources.tables import as_text, read_table, spread
 
 REQUESTS = "saved_requests"
 BASES = ["dengue_cases", "outpatient_production", "health_facilities"]
@@ -82,7 +82,7 @@ def _answers_for_base(base_df: DataFrame, mine: DataFrame) -> DataFrame:
         ]
     )
     numbers = [num(col(s)).alias(f"_n{j}") for j, s in enumerate(summed)]
-    exploded = base_df.select(F.explode(cells).alias("c"), *numbers)
+    exploded = spread(base_df).select(F.explode(cells).alias("c"), *numbers)
     cube = exploded.groupBy("c.sig", "c.fkey", "c.gkey").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.sum(f"_n{j}").alias(f"_s{j}") for j in range(len(summed))]
     )
