@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claro.functions.numbers import clean_number_text, format_br, is_reject, num
@@ -18,7 +18,7 @@ from claro.operators import aggregate as agg
 from claro.operators import filters as flt
 from claro.operators import profile as prof
 from claro.operators.ordering import rank_rows
-from claro.sources.tables import read_table
+from claro.sources.tables import as_text, read_table
 
 OUTPATIENT = "outpatient_production"
 DENGUE = "dengue_cases"
@@ -394,3 +394,40 @@ WITH c AS (SELECT municipio AS valor, count(*) AS registros FROM outpatient_prod
 SELECT valor, registros, row_number() OVER (ORDER BY registros DESC, valor ASC NULLS LAST) AS ordem,
        (SELECT count(*) FROM c) AS total_distintos, (SELECT count(*) FROM c) > 200 AS truncado
 FROM c ORDER BY ordem LIMIT 200"""
+
+
+# --- facility versions and typing delays --------------------------------------------------------------------------------
+
+FACILITIES = "health_facilities"
+LATE_TYPING_DAYS = 30
+
+
+def current_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every health facility: the record with the latest ``atualizado_em`` per
+    ``codigo_cnes`` (exact copies collapse; equal times are broken by the whole record), as an all-text base.
+
+    One grouped ``max`` of the record struct per code, with map-side partial aggregation, so a code with many versions
+    does not make a hot task.
+    """
+    facilities = read_table(spark, tables_dir, FACILITIES)
+    others = [c for c in facilities.columns if c not in ("codigo_cnes", "atualizado_em")]
+    latest = facilities.groupBy("codigo_cnes").agg(F.max(F.struct("atualizado_em", *others)).alias("_v"))
+    current = latest.select("codigo_cnes", *[F.col(f"_v.{c}").alias(c) for c in others], F.col("_v.atualizado_em").alias("atualizado_em"))
+    return as_text(current.select(*facilities.columns))
+
+
+def text_date(c: Column) -> Column:
+    """A date written as ``YYYY-MM-DD`` (optionally followed by a time) or ``DD/MM/YYYY``; null otherwise."""
+    t = F.trim(c)
+    iso = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    br = F.try_to_date(t, "dd/MM/yyyy")
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}([T ].*)?$"), iso).when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), br)
+
+
+def late_typing_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notifications typed more than 30 days after notification, per notifying state and year, with a total row."""
+    cases = dengue(spark, tables_dir)
+    delay = F.datediff(text_date(F.col("dt_digita")), text_date(F.col("dt_notific")))
+    extra = [F.count_if(delay.isNotNull()).alias("com_datas"), F.count_if(delay > LATE_TYPING_DAYS).alias("atrasadas")]
+    groups = agg.group_sum(cases, ["sg_uf_not", "nu_ano"], [], extra=extra)
+    return agg.with_total(groups, ["sg_uf_not", "nu_ano"])
