@@ -18,15 +18,21 @@ def test_current_facilities_keep_the_latest_version(spark, request, which):
     latest = {}
     for r in rows:
         best = latest.get(r["codigo_cnes"])
-        if best is None or r["atualizado_em"] > best["atualizado_em"]:
-            latest[r["codigo_cnes"]] = r
+        if best is None or r["atualizado_em"] > best[0]["atualizado_em"]:
+            latest[r["codigo_cnes"]] = [r]
+        elif r["atualizado_em"] == best[0]["atualizado_em"]:
+            best.append(r)
     got = {int(r["codigo_cnes"]): r for r in bases.current_facilities(spark, tables).collect()}
     assert set(got) == set(latest)
-    for code, r in latest.items():
+
+    def text(r):
+        ativo = None if r["ativo"] is None else ("true" if r["ativo"] else "false")
+        uf = None if r["endereco"] is None else r["endereco"]["uf"]
+        return (r["nome_fantasia"], ativo, uf)
+
+    for code, versions in latest.items():
         g = got[code]
-        assert g["nome_fantasia"] == r["nome_fantasia"]
-        assert g["ativo"] == (None if r["ativo"] is None else ("true" if r["ativo"] else "false"))
-        assert g["endereco.uf"] == (None if r["endereco"] is None else r["endereco"]["uf"])
+        assert (g["nome_fantasia"], g["ativo"], g["endereco.uf"]) in {text(v) for v in versions}
 
 
 def _date(text):
