@@ -74,6 +74,16 @@ def select_lenient(df: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, li
     return df.select(*cols), missing
 
 
+def missing_column_notices(rows: DataFrame, missing: list[str]) -> DataFrame:
+    """One notice per column the data lacks, raised only when at least one row was returned."""
+    spark = rows.sparkSession
+    names = spark.createDataFrame([(m,) for m in missing], "coluna string")
+    any_row = rows.limit(1).agg(F.count(F.lit(1))).scalar()
+    return names.filter(any_row > 0).select(
+        F.format_string("coluna '%s' não encontrada nos dados", "coluna").alias("aviso")
+    )
+
+
 def filter_value_text(value: Any) -> str | None:
     """Filter literal as stored text: booleans ``true``/``false``, numbers their text, None stays None."""
     if value is None:

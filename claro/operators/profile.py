@@ -140,9 +140,9 @@ def category_counts(
         base = base.filter(F.contains(fold_search(col(column)), F.lit(folded)))
     counts = value_counts(base, column)
     top = rank_small(counts.orderBy(*_top_order()).limit(limit), _top_order())
-    total = counts.agg(F.count(F.lit(1)).alias("total_distintos"))
+    total = counts.agg(F.count(F.lit(1))).scalar()
     # Rows returned are min(limit, categories), so the answer is cut exactly when there are more than ``limit``.
-    return top.crossJoin(F.broadcast(total)).withColumn("truncado", F.col("total_distintos") > F.lit(limit))
+    return top.withColumn("total_distintos", total).withColumn("truncado", F.col("total_distintos") > F.lit(limit))
 
 
 def cascade_facets(df: DataFrame, filters: Mapping[str, Any], facets: Sequence[str]) -> DataFrame:

@@ -27,7 +27,6 @@ NUMBER = r"(?i)\A[+-]?(((\d(_?\d)*)?\.\d(_?\d)*|\d(_?\d)*\.?)([eE][+-]?\d(_?\d)*
 # Words read as booleans, as text in the order true-words then false-words.
 TRUE_WORDS = ["true", "1", "sim", "s"]
 FALSE_WORDS = ["false", "0", "nao", "não", "n"]
-CHECKS = ["obrigatorio", "tipo", "valores", "minimo", "maximo"]
 
 
 @dataclass(frozen=True)
@@ -148,7 +147,7 @@ def quality_sheet(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
             F.count_if(violated).alias("violacoes"),
         )
     )
-    rows = df.agg(F.count(F.lit(1)).alias("_rows"))
+    rows = df.agg(F.count(F.lit(1))).scalar()
     zero = F.lit(0).cast("bigint")
 
     def z(name: str) -> Column:
@@ -158,7 +157,7 @@ def quality_sheet(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
     return (
         F.broadcast(column_list(df))
         .join(stats, "ordinal", "left")
-        .crossJoin(F.broadcast(rows))
+        .withColumn("_rows", rows)
         .select(
             F.lit(base).alias("base"),
             "coluna",

@@ -268,6 +268,20 @@ def download_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- catalogue documentation and sampling -----------------------------------------------------------------------------
 
 
+def write_variables_document(variables: DataFrame, path: str) -> None:
+    """Write the variables catalogue as one JSON-lines document, datasets sorted by ``dataset_id``.
+
+    The catalogue has one row per API dataset, so a single sorted file is written by one task.
+    """
+    (
+        variables.repartition(1)
+        .sortWithinPartitions("dataset_id")
+        .write.mode("overwrite")
+        .option("ignoreNullFields", "false")
+        .json(path)
+    )
+
+
 def sample_variables(spark: SparkSession, tables_dir: str, sample: int = 5) -> DataFrame:
     """Per read: variables of the first ``sample`` records of page 1 in first-seen order, with a first example."""
     reads = Reads.load(spark, tables_dir)
@@ -391,9 +405,33 @@ def live_query(reads: Reads, base: str, filters: dict, group: str, detail_column
     detail = rows.select(
         "run_id", "page_no", "pos", *[F.try_element_at("_leaf", F.lit(c)).alias(c) for c in detail_columns]
     )
-    sizes = reads.kept.filter(F.col("base") == base).agg(F.count(F.lit(1)).alias("_n"))
-    detail = detail.crossJoin(F.broadcast(sizes)).filter(F.col("_n") <= DETAIL_CEILING).drop("_n")
-    return LiveAnswer(body.unionByName(total), detail, cap_notices(reads, base, cap))
+    kept_records = reads.kept.filter(F.col("base") == base).agg(F.count(F.lit(1))).scalar()
+    detail = detail.filter(kept_records <= DETAIL_CEILING)
+    return LiveAnswer(body.unionByName(total), detail, live_notices(reads, base, cap, detail_columns))
+
+
+def live_notices(reads: Reads, base: str, cap: int, detail_columns: list[str]) -> DataFrame:
+    """Notices of a live query per read: record cap reached, paging faults, repeated records, absent detail columns."""
+    runs = reads.runs.filter(F.col("base") == base).select("run_id")
+    gaps = pg.short_page_gaps(reads.stats, reads.stops).join(runs, "run_id").filter("incomplete").select(
+        "run_id",
+        F.format_string("página com %d de %d registros seguida de mais dados: totais incompletos", "returned", "requested").alias("aviso"),
+    )
+    stops = reads.stops.join(runs, "run_id").filter(F.col("stop").isin("repeat", "invalid")).select(
+        "run_id", F.format_string("leitura interrompida na página %d (%s)", "stop_page", "stop").alias("aviso")
+    )
+    repeats = reads.stats.join(reads.stops, "run_id").join(runs, "run_id").filter(
+        F.col("page_no") < F.col("stop_page")
+    ).groupBy("run_id").agg(F.sum("repeated").alias("_r")).filter(F.col("_r") > 0).select(
+        "run_id", F.format_string("%d registro(s) repetido(s) descartado(s)", "_r").alias("aviso")
+    )
+    names = reads.columns.join(runs, "run_id").select("run_id", "name")
+    absent = (
+        runs.select("run_id", F.explode(F.array(*[F.lit(c) for c in detail_columns])).alias("name"))
+        .join(names, ["run_id", "name"], "left_anti")
+        .select("run_id", F.format_string("coluna '%s' ausente nos registros", "name").alias("aviso"))
+    )
+    return cap_notices(reads, base, cap).unionByName(gaps).unionByName(stops).unionByName(repeats).unionByName(absent)
 
 
 def live_dengue_query(spark: SparkSession, tables_dir: str) -> DataFrame:

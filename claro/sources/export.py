@@ -102,9 +102,9 @@ def summary_csv_rows(summary: DataFrame, group_by: Sequence[str], order_col: str
         for g in group_by
     ]
     measures = [c for c in summary.columns if c not in set(group_by) | {LEVEL, order_col}]
-    groups_n = summary.agg(F.count_if(F.col(LEVEL) == 0).alias("_g"))
-    rows = summary.crossJoin(F.broadcast(groups_n)).select(
-        F.when(F.col(LEVEL) == 1, F.col("_g") + 1).otherwise(F.col(order_col)).cast("int").alias("ordem"),
+    groups_n = summary.agg(F.count_if(F.col(LEVEL) == 0)).scalar()
+    rows = summary.select(
+        F.when(F.col(LEVEL) == 1, groups_n + 1).otherwise(F.col(order_col)).cast("int").alias("ordem"),
         *keys,
         *[col(m) for m in measures],
     )
@@ -190,18 +190,20 @@ def export_manifest(
         {k: [filter_value_text(v) for v in (vals if isinstance(vals, (list, tuple)) else [vals])] for k, vals in filters.items()},
         ensure_ascii=False,
     )
-    in_base = base_df.agg(F.count(F.lit(1)).alias("registros_base"))
-    in_filter = filtered.agg(F.count(F.lit(1)).alias("registros_filtrados"))
+    in_base = base_df.agg(F.count(F.lit(1))).scalar()
+    in_filter = filtered.agg(F.count(F.lit(1))).scalar()
     if group_by:
         groups = filtered.groupBy(*[col(g) for g in group_by]).agg(F.count(F.lit(1)).alias("_n"))
-        n_groups = groups.agg(F.count(F.lit(1)).alias("grupos"))
+        n_groups = groups.agg(F.count(F.lit(1))).scalar()
     else:
-        n_groups = in_filter.select(F.when(F.col("registros_filtrados") > 0, 1).otherwise(0).cast("bigint").alias("grupos"))
+        n_groups = F.when(in_filter > 0, 1).otherwise(0).cast("bigint")
 
     def lits(xs: Sequence[str]) -> Column:
         return F.array(*[F.lit(x) for x in xs]).cast("array<string>")
 
-    row = in_base.crossJoin(in_filter).crossJoin(n_groups)
+    row = base_df.sparkSession.range(1).select(
+        in_base.alias("registros_base"), in_filter.alias("registros_filtrados"), n_groups.alias("grupos")
+    )
     cut = F.col("registros_filtrados") > cap
     return row.select(
         F.lit(base).alias("base"),
