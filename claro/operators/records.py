@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claro.functions.text import trim_ws
+from claro.sources.tables import by_keys
 
 MAX_DEPTH = 5
 BLANK_NAME = "sem_nome"
@@ -26,7 +27,7 @@ def first_copies(records: DataFrame, keys: tuple[str, ...] = ("run_id",)) -> Dat
     Map-side partial aggregation collapses a record repeated on every page before the shuffle, so a hot record does not
     make a hot task.
     """
-    return records.groupBy(*keys, "fp").agg(
+    return by_keys(records, *keys, "fp").groupBy(*keys, "fp").agg(
         F.min(F.struct("page_no", "pos", "record")).alias("_first"), F.count(F.lit(1)).alias("copies")
     ).select(*keys, "fp", "_first.page_no", "_first.pos", "_first.record", "copies")
 

@@ -46,23 +46,15 @@ class Reads:
     def pages(self) -> DataFrame:
         """Successful pages with ``valid``, ``records`` (texts), ``fps`` (their fingerprints) and ``n``.
 
-        Parsing bodies and fingerprinting records is the expensive step and every job reads its result in several
-        branches, so it is materialized once (see :func:`claro.sources.storage.materialize`).
+        Parsing bodies is the expensive step and every job reads its result in several branches, so it is materialized
+        once (see :func:`claro.sources.storage.materialize`).
         """
-        parsed = sp.with_records(sp.successful_pages(self.api_pages, self.catalog))
-        parsed = parsed.withColumn("fps", F.transform("records", lambda r: sp.fingerprint(r))).drop("body")
-        return materialize(parsed)
+        return materialize(sp.with_records(sp.successful_pages(self.api_pages, self.catalog)).drop("body"))
 
     @cached_property
     def records(self) -> DataFrame:
         """One row per record of a valid page, with ``fp``."""
-        zipped = F.arrays_zip(F.col("records").alias("record"), F.col("fps").alias("fp"))
-        rows = self.pages.filter("valid").select(
-            "run_id", "base", "page_no", "fetched_at", F.posexplode(zipped).alias("pos", "_r")
-        )
-        return rows.select(
-            "run_id", "base", "page_no", "fetched_at", (F.col("pos") + 1).cast("int").alias("pos"), "_r.record", "_r.fp"
-        )
+        return sp.explode_records(self.pages, ["run_id", "base", "page_no", "fetched_at"])
 
     @cached_property
     def firsts(self) -> DataFrame:

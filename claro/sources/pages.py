@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claro.sources.tables import by_keys
+
 OK = 200
 JSON_SPACE = " \t\r\n"
 
@@ -34,7 +36,7 @@ def successful_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     The catalogue has one row per API dataset (a fixed, schema-sized table); it is joined by ``base`` and Spark
     broadcasts it when it is small at run time.
     """
-    ok = pages.filter(F.col("http_status") == OK)
+    ok = by_keys(pages.filter(F.col("http_status") == OK), "run_id", "page_no")
     latest = ok.groupBy("run_id", "page_no").agg(
         F.max_by(
             F.struct("base", "attempt", "requested", "offset_sent", "fetched_at", "body"), F.col("attempt")
@@ -55,44 +57,60 @@ def _wrap_value(value_json: Column) -> Column:
     return F.concat(F.lit('{"valor":'), value_json, F.lit("}"))
 
 
-def _records_of_list(list_text: Column, list_variant: Column) -> Column:
-    """Record texts of a JSON list: objects as written, other items wrapped as ``{"valor": item}``.
+def _member_path(key: Column) -> Column:
+    """Variant path of a top-level member named ``key`` (null when the name holds both quote characters)."""
+    return F.when(~key.contains("'"), F.concat(F.lit("$['"), key, F.lit("']"))).when(
+        ~key.contains('"'), F.concat(F.lit('$["'), key, F.lit('"]'))
+    )
+
+
+def _list_records(raw_list: Column, items: Column) -> Column:
+    """``(record, canon)`` of each item of a JSON list: objects keep their text as written, other items become
+    ``{"valor": item}``; ``canon`` is the canonical JSON (sorted keys, numbers by value).
 
-    The raw texts and the typed items are zipped before the ``transform`` so each is computed once per list.
+    ``items`` are the typed items (variants) and ``raw_list`` the list's text; each item is serialized once, outside
+    the per-item lambda, and reused for the object test and the canonical form.
     """
     zipped = F.arrays_zip(
-        F.from_json(list_text, "array<string>").alias("raw"),
-        F.try_variant_get(list_variant, "$", "array<variant>").alias("item"),
+        F.from_json(raw_list, "array<string>").alias("raw"), F.transform(items, lambda v: F.to_json(v)).alias("canon")
     )
 
     def record(z: Column) -> Column:
-        item_json = F.to_json(z["item"])
-        return F.when(F.substring(item_json, 1, 1) == "{", z["raw"]).otherwise(_wrap_value(item_json))
+        is_object = F.substring(z["canon"], 1, 1) == "{"
+        wrapped = _wrap_value(z["canon"])
+        return F.struct(
+            F.when(is_object, z["raw"]).otherwise(wrapped).alias("record"),
+            F.when(is_object, z["canon"]).otherwise(wrapped).alias("canon"),
+        )
 
     return F.transform(zipped, record)
 
 
 def page_records(body: Column, list_key: Column) -> tuple[Column, Column]:
-    """``(valid, records)`` of a page body: validity flag and the array of record texts (see module doc)."""
+    """``(valid, records)`` of a page body: validity and the array of ``(record, canon)`` (see module doc).
+
+    The body is parsed once into a variant (strict validity, JSON types, canonical forms); an object body is also read
+    as a string map for the raw, order-preserving text of its list. Which member holds the records is decided on the
+    variant, so a string that merely looks like a list is never taken for one.
+    """
     parsed = F.try_parse_json(body)
     valid = parsed.isNotNull()
     first = F.substring(F.btrim(body, F.lit(JSON_SPACE)), 1, 1)
-    as_map = F.from_json(body, "map<string,string>")
-
-    def listed(text: Column) -> Column:
-        """The records when ``text`` (a value of the body object) is a JSON list, else null."""
-        is_list = (F.substring(F.btrim(text, F.lit(JSON_SPACE)), 1, 1) == "[") & F.try_parse_json(text).isNotNull()
-        return F.when(is_list, _records_of_list(text, F.try_parse_json(text)))
-
-    keyed = listed(F.try_element_at(as_map, list_key))
-    single = F.when(F.size(as_map) == 1, listed(F.try_element_at(F.map_values(as_map), F.lit(1))))
-    object_records = F.coalesce(keyed, single, F.array(F.btrim(body, F.lit(JSON_SPACE))))
+    members = F.from_json(body, "map<string,string>")
+    keyed = F.try_variant_get(parsed, _member_path(list_key), "array<variant>")
+    only_key = F.when(F.size(members) == 1, F.try_element_at(F.map_keys(members), F.lit(1)))
+    only = F.try_variant_get(parsed, _member_path(only_key), "array<variant>")
+    key = F.when(keyed.isNotNull(), list_key).when(only.isNotNull(), only_key)
+    object_records = F.when(
+        key.isNotNull(), _list_records(F.try_element_at(members, key), F.coalesce(keyed, only))
+    ).otherwise(F.array(F.struct(F.btrim(body, F.lit(JSON_SPACE)).alias("record"), F.to_json(parsed).alias("canon"))))
+    scalar = _wrap_value(F.to_json(parsed))
     records = (
         F.when(~valid, F.lit(None))
-        .when(first == "[", _records_of_list(body, parsed))
+        .when(first == "[", _list_records(body, F.try_variant_get(parsed, "$", "array<variant>")))
         .when(first == "{", object_records)
-        .when(first == "n", F.array().cast("array<string>"))
-        .otherwise(F.array(_wrap_value(F.to_json(parsed))))
+        .when(first == "n", F.array().cast("array<struct<record:string,canon:string>>"))
+        .otherwise(F.array(F.struct(scalar.alias("record"), scalar.alias("canon"))))
     )
     return valid, records
 
@@ -107,19 +125,27 @@ def fingerprint(record: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
+def canonical_fingerprint(canon: Column) -> Column:
+    """Fingerprint of a record from its already canonical JSON text."""
+    return F.sha2(canon, 256)
+
+
 def with_records(pages: DataFrame) -> DataFrame:
-    """Add ``valid`` and ``records`` (array of record texts, null when invalid) and ``n`` (records, 0 when invalid)."""
+    """Add ``valid``, ``records`` (record texts, null when invalid), ``fps`` (their fingerprints) and ``n``."""
     valid, records = page_records(F.col("body"), F.col("chave_lista"))
     return (
         pages.withColumn("valid", valid)
-        .withColumn("records", records)
+        .withColumn("_recs", records)
+        .withColumn("records", F.transform("_recs", lambda r: r["record"]))
+        .withColumn("fps", F.transform("_recs", lambda r: canonical_fingerprint(r["canon"])))
         .withColumn("n", F.coalesce(F.size("records"), F.lit(0)).cast("int"))
+        .drop("_recs")
     )
 
 
 def explode_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per record of the valid pages: the page columns in ``keep``, ``pos`` (1-based) and ``record``."""
+    """One row per record of the valid pages: the page columns in ``keep``, ``pos`` (1-based), ``record`` and ``fp``."""
     keep = keep or ["run_id", "base", "page_no"]
-    return pages.filter("valid").select(*keep, F.posexplode("records").alias("pos", "record")).withColumn(
-        "pos", (F.col("pos") + 1).cast("int")
-    )
+    zipped = F.arrays_zip(F.col("records").alias("record"), F.col("fps").alias("fp"))
+    rows = pages.filter("valid").select(*keep, F.posexplode(zipped).alias("pos", "_r"))
+    return rows.select(*keep, (F.col("pos") + 1).cast("int").alias("pos"), "_r.record", "_r.fp")

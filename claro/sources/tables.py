@@ -34,6 +34,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
+def by_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into the session's shuffle-partition count.
+
+    Placed right before a ``groupBy`` on the same keys it replaces that aggregate's exchange rather than adding one, and
+    it pins the partition count: adaptive execution would otherwise merge small shuffle outputs into a few partitions
+    sized for I/O, leaving CPU-heavy work after the shuffle (JSON parsing, flattening) to a few tasks.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys)
+
+
 def _text_of(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.ArrayType, T.MapType)):
         return F.to_json(c)
