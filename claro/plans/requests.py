@@ -24,10 +24,6 @@ REQUESTS = "saved_requests"
 BASES = ["dengue_cases", "outpatient_production", "health_facilities"]
 
 
-def _distinct_array(c: Column) -> Column:
-    return F.array_distinct(c)
-
-
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Requests with ``filtros`` (map), ``erro_filtros``, ``colunas``, ``agrupar`` and ``somar`` (repeats once)."""
     filters, bad = parse_pairs("filtros_texto")
@@ -37,8 +33,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         filters.alias("filtros"),
         bad.alias("erro_filtros"),
         split_list("colunas_texto").alias("colunas"),
-        _distinct_array(split_list("agrupar_texto")).alias("agrupar"),
-        _distinct_array(split_list("somar_texto")).alias("somar"),
+        F.array_distinct(split_list("agrupar_texto")).alias("agrupar"),
+        F.array_distinct(split_list("somar_texto")).alias("somar"),
     )
 
 
@@ -53,7 +49,27 @@ def _validity(parsed: DataFrame, base: str, columns: list[str]) -> DataFrame:
     return parsed.filter(F.col("base") == base).withColumn("ok", ok)
 
 
-def _answers_for_base(base_df: DataFrame, mine: DataFrame) -> DataFrame:
+def _shapes(checked: DataFrame) -> dict[str, tuple[list, list[str]]]:
+    """Per base: the distinct request signatures (sorted filter columns, sorted group columns) and summed columns.
+
+    They are a handful of column-name lists — the shape of the requests, not data — collected in one small job.
+    """
+    rows = (
+        checked.filter("ok")
+        .select("base", F.array_sort(F.map_keys("filtros")).alias("_f"), F.array_sort("agrupar").alias("_g"), "somar")
+        .groupBy("base", "_f", "_g")
+        .agg(F.array_distinct(F.flatten(F.collect_list("somar"))).alias("s"))
+        .collect()
+    )
+    shapes: dict[str, tuple[list, list[str]]] = {}
+    for r in rows:
+        sigs, summed = shapes.setdefault(r["base"], ([], []))
+        sigs.append((r["_f"], r["_g"]))
+        summed.extend(x for x in r["s"] if x not in summed)
+    return {b: (sorted(sigs), sorted(summed)) for b, (sigs, summed) in shapes.items()}
+
+
+def _answers_for_base(base_df: DataFrame, mine: DataFrame, signatures: list, summed: list[str]) -> DataFrame:
     """Answers of the valid requests ``mine`` against one base (see module doc)."""
     spark = base_df.sparkSession
     signed = mine.select(
@@ -63,9 +79,6 @@ def _answers_for_base(base_df: DataFrame, mine: DataFrame) -> DataFrame:
         F.array_sort(F.map_keys("filtros")).alias("_f"),
         F.array_sort(F.col("agrupar")).alias("_g"),
     )
-    # Distinct signatures and summed columns are a handful of column-name lists: the shape of the requests, not data.
-    signatures = [(r["_f"], r["_g"]) for r in signed.select("_f", "_g").distinct().collect()]
-    summed = sorted({s for r in mine.select(F.explode("somar").alias("s")).distinct().collect() for s in [r["s"]]})
     if not signatures:
         return spark.createDataFrame([], "request_id bigint, registros bigint, grupos bigint, somas map<string,double>")
     sig_table = spark.createDataFrame(
@@ -75,15 +88,22 @@ def _answers_for_base(base_df: DataFrame, mine: DataFrame) -> DataFrame:
         *[
             F.struct(
                 F.lit(i).alias("sig"),
-                F.to_json(F.array(*[col(c) for c in f]).cast("array<string>")).alias("fkey"),
-                F.to_json(F.array(*[col(c) for c in g]).cast("array<string>")).alias("gkey"),
+                F.array(*[col(c) for c in f]).cast("array<string>").alias("fkey"),
+                F.array(*[col(c) for c in g]).cast("array<string>").alias("gkey"),
             )
             for i, (f, g) in enumerate(signatures)
         ]
     )
+    asked = signed.join(F.broadcast(sig_table), ["_f", "_g"]).select(
+        "request_id",
+        "sig",
+        "somar",
+        F.transform("_f", lambda k: F.element_at("filtros", k)).alias("fkey"),
+    )
     numbers = [num(col(s)).alias(f"_n{j}") for j, s in enumerate(summed)]
-    exploded = spread(base_df).select(F.explode(cells).alias("c"), *numbers)
-    cube = exploded.groupBy("c.sig", "c.fkey", "c.gkey").agg(
+    used = sorted({c for f, g in signatures for c in list(f) + list(g)} | set(summed))
+    exploded = spread(base_df.select(*[col(c) for c in used])).select(F.explode(cells).alias("c"), *numbers).select("c.*", *[f"_n{j}" for j in range(len(summed))])
+    cube = exploded.groupBy("sig", "fkey", "gkey").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.sum(f"_n{j}").alias(f"_s{j}") for j in range(len(summed))]
     )
     per_key = cube.groupBy("sig", "fkey").agg(
@@ -91,12 +111,6 @@ def _answers_for_base(base_df: DataFrame, mine: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("grupos"),
         *[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(len(summed))],
     )
-    asked = signed.join(F.broadcast(sig_table), ["_f", "_g"]).select(
-        "request_id",
-        "sig",
-        "somar",
-        F.to_json(F.transform("_f", lambda k: F.element_at("filtros", k))).alias("fkey"),
-    )
     joined = asked.join(per_key, ["sig", "fkey"], "left")
     sums_by_name = F.map_from_arrays(
         F.array(*[F.lit(s) for s in summed]).cast("array<string>"),
@@ -116,14 +130,18 @@ def _answers_for_base(base_df: DataFrame, mine: DataFrame) -> DataFrame:
 def run_saved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State, filtered rows, groups and sums of every saved request (null answers on ``erro``)."""
     parsed = parse_requests(read_table(spark, tables_dir, REQUESTS))
+    bases = {name: as_text(read_table(spark, tables_dir, name)) for name in BASES}
+    checked = {name: _validity(parsed, name, df.columns) for name, df in bases.items()}
+    everything = None
+    for frame in checked.values():
+        everything = frame if everything is None else everything.unionByName(frame)
+    shapes = _shapes(everything)
     parts = []
-    for base in BASES:
-        base_df = as_text(read_table(spark, tables_dir, base))
-        checked = _validity(parsed, base, base_df.columns)
-        good = checked.filter("ok")
-        answers = _answers_for_base(base_df, good)
+    for name, base_df in bases.items():
+        signatures, summed = shapes.get(name, ([], []))
+        answers = _answers_for_base(base_df, checked[name].filter("ok"), signatures, summed)
         parts.append(
-            checked.join(answers, "request_id", "left").select(
+            checked[name].join(answers, "request_id", "left").select(
                 "request_id",
                 F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("erro")).alias("estado"),
                 "registros",
