@@ -25,10 +25,6 @@ APPROX_RSD = 0.01
 NUMERIC_SHARE = 0.95
 
 
-def _distinct(c: Column, approximate: bool) -> Column:
-    return F.approx_count_distinct(c, APPROX_RSD) if approximate else F.count_distinct(c)
-
-
 def unpivot(df: DataFrame) -> DataFrame:
     """Long form of a base: one ``(ordinal, valor)`` row per cell, ``ordinal`` the 1-based column position."""
     cells = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), col(c).cast("string").alias("valor")) for i, c in enumerate(df.columns)])
@@ -40,26 +36,31 @@ def column_list(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(list(enumerate(df.columns, start=1)), "ordinal int, coluna string")
 
 
-def per_column(df: DataFrame, stats: dict[str, Any]) -> DataFrame:
-    """One row per column of ``df`` (table order) with the statistics ``stats`` (name → aggregate of ``valor``).
+def with_every_column(df: DataFrame, stats_df: DataFrame, keys: list[str]) -> DataFrame:
+    """``stats_df`` (keyed by ``ordinal``) with ``coluna`` and a row for every column of ``df``, even an empty one.
 
-    The base is scanned once and unpivoted; a single grouped aggregate on the column position does the work, with
-    map-side partial aggregation, so the shuffle carries a handful of rows per column and task. Generated code stays
-    small however wide the base is. The column list is joined back (broadcast, schema-sized) so that every column has
-    a row even when the base is empty.
+    The column list is schema-sized, so it is broadcast.
     """
-    valor = F.col("valor")
-    stats_df = unpivot(spread(df)).groupBy("ordinal").agg(*[fn(valor).alias(key) for key, fn in stats.items()])
-    return (
-        F.broadcast(column_list(df))
-        .join(stats_df, "ordinal", "left")
-        .select("coluna", "ordinal", *stats.keys())
-    )
+    return F.broadcast(column_list(df)).join(stats_df, "ordinal", "left").select("coluna", "ordinal", *keys)
+
+
+def cell_counts(df: DataFrame) -> DataFrame:
+    """``(ordinal, valor, n)``: how many cells of each column hold each value (null included).
+
+    The base is scanned once and unpivoted; map-side partial aggregation collapses repeated values before the shuffle,
+    and every later per-value expression (number reading, trimming, rule checks) runs once per distinct value instead
+    of once per cell. Generated code stays small however wide the base is.
+    """
+    return unpivot(spread(df)).groupBy("ordinal", "valor").agg(F.count(F.lit(1)).alias("n"))
 
 
 def distinct_counts(df: DataFrame, approximate: bool = False) -> DataFrame:
     """Per column in table order: ``coluna``, ``ordinal``, ``distintos`` (non-null values, exact text)."""
-    out = per_column(df, {"distintos": lambda c: _distinct(c, approximate)})
+    if approximate:
+        counts = unpivot(spread(df)).groupBy("ordinal").agg(F.approx_count_distinct("valor", APPROX_RSD).alias("distintos"))
+    else:
+        counts = cell_counts(df).groupBy("ordinal").agg(F.count("valor").alias("distintos"))
+    out = with_every_column(df, counts, ["distintos"])
     return out.withColumn("distintos", F.coalesce(F.col("distintos"), F.lit(0)).cast("bigint"))
 
 
@@ -67,23 +68,33 @@ def profile_columns(df: DataFrame, approximate: bool | None = None) -> DataFrame
     """Profile every column: distinct values, nulls, filled cells, numeric flag and an example value.
 
     ``approximate`` None decides from the row count (exact up to :data:`EXACT_DISTINCT_LIMIT` rows); on Parquet the
-    count is answered from file metadata.
+    count is answered from file metadata. Exact profiles are computed from :func:`cell_counts`; approximate ones in one
+    pass over the cells with HyperLogLog++ sketches, which never shuffle the distinct values.
     """
     rows = df.count()
     if approximate is None:
         approximate = rows > EXACT_DISTINCT_LIMIT
-
-    def filled(c: Column) -> Column:
-        return F.length(trim_ws(c)) > 0
-
-    stats = {
-        "distintos": lambda c: _distinct(c, approximate),
-        "naonulos": lambda c: F.count(c),
-        "preenchidos": lambda c: F.count_if(filled(c)),
-        "numericos": lambda c: F.count_if(filled(c) & num(c).isNotNull()),
-        "exemplo": lambda c: F.coalesce(F.min(F.when(filled(c), c)), F.min(c)),
-    }
-    per = per_column(df, stats)
+    valor = F.col("valor")
+    filled = F.length(trim_ws(valor)) > 0
+    example = F.coalesce(F.min(F.when(filled, valor)), F.min(valor))
+    if approximate:
+        stats = unpivot(spread(df)).groupBy("ordinal").agg(
+            F.approx_count_distinct(valor, APPROX_RSD).alias("distintos"),
+            F.count(valor).alias("naonulos"),
+            F.count_if(filled).alias("preenchidos"),
+            F.count_if(filled & num(valor).isNotNull()).alias("numericos"),
+            example.alias("exemplo"),
+        )
+    else:
+        n = F.col("n")
+        stats = cell_counts(df).groupBy("ordinal").agg(
+            F.count(valor).alias("distintos"),
+            F.sum(F.when(valor.isNotNull(), n)).alias("naonulos"),
+            F.sum(F.when(filled, n)).alias("preenchidos"),
+            F.sum(F.when(filled & num(valor).isNotNull(), n)).alias("numericos"),
+            example.alias("exemplo"),
+        )
+    per = with_every_column(df, stats, ["distintos", "naonulos", "preenchidos", "numericos", "exemplo"])
     zero = F.lit(0).cast("bigint")
     preenchidos = F.coalesce(F.col("preenchidos"), zero)
     return per.select(
@@ -97,7 +108,7 @@ def profile_columns(df: DataFrame, approximate: bool | None = None) -> DataFrame
         ),
         "exemplo",
         F.lit(approximate).alias("aproximado"),
-        preenchidos.alias("preenchidos"),
+        preenchidos.cast("bigint").alias("preenchidos"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claro.functions.numbers import is_reject, num
 from claro.functions.text import col, trim_ws
-from claro.operators.profile import NUMERIC_SHARE, column_list, unpivot
+from claro.operators.profile import NUMERIC_SHARE, cell_counts, column_list
 from claro.sources.tables import spread
 
 INTEGER = r"\A[+-]?\d(_?\d)*\z"
@@ -122,8 +122,8 @@ def violation_counts(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFra
 def quality_sheet(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
     """Per column of ``df``: rows, nulls, blanks, numeric flag, rejects (numeric columns) and rule violations.
 
-    One scan, unpivoted to ``(ordinal, valor)`` cells and aggregated per column; the rule of each column is chosen by
-    its position inside the same expression.
+    One scan counted per distinct (column, value) (see :func:`claro.operators.profile.cell_counts`), then aggregated
+    per column; the rule of each column is chosen by its position, and every check runs once per distinct value.
     """
     mine = {r.coluna: r for r in rules if r.base == base}
     valor = F.col("valor")
@@ -134,17 +134,17 @@ def quality_sheet(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
             hit = violation(valor, mine[name]).isNotNull()
             rule_check = (F.when(F.col("ordinal") == i, hit) if rule_check is None else rule_check.when(F.col("ordinal") == i, hit))
     violated = F.lit(False) if rule_check is None else F.coalesce(rule_check.otherwise(F.lit(False)), F.lit(False))
+    n = F.col("n")
     stats = (
-        unpivot(spread(df))
+        cell_counts(df)
         .groupBy("ordinal")
         .agg(
-            F.count(F.lit(1)).alias("registros"),
-            F.count(valor).alias("naonulos"),
-            F.count_if(valor.isNotNull() & ~filled).alias("brancos"),
-            F.count_if(filled).alias("preenchidos"),
-            F.count_if(filled & num(valor).isNotNull()).alias("numericos"),
-            F.count_if(is_reject(valor)).alias("rejeitos"),
-            F.count_if(violated).alias("violacoes"),
+            F.sum(F.when(valor.isNotNull(), n)).alias("naonulos"),
+            F.sum(F.when(valor.isNotNull() & ~filled, n)).alias("brancos"),
+            F.sum(F.when(filled, n)).alias("preenchidos"),
+            F.sum(F.when(filled & num(valor).isNotNull(), n)).alias("numericos"),
+            F.sum(F.when(is_reject(valor), n)).alias("rejeitos"),
+            F.sum(F.when(violated, n)).alias("violacoes"),
         )
     )
     rows = df.agg(F.count(F.lit(1))).scalar()
