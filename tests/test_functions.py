@@ -8,7 +8,6 @@ import re
 import unicodedata
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from claro.functions import numbers as nb
