@@ -20,7 +20,7 @@ from claro.operators import paging as pg
 from claro.operators import records as rc
 from claro.sources import pages as sp
 from claro.sources.storage import materialize
-from claro.sources.tables import read_table
+from claro.sources.tables import by_keys, read_table
 
 API_PAGES = "api_pages"
 CATALOG = "dataset_catalog"
@@ -49,7 +49,7 @@ class Reads:
         Parsing bodies is the expensive step and every job reads its result in several branches, so it is materialized
         once (see :func:`claro.sources.storage.materialize`).
         """
-        return materialize(sp.with_records(sp.successful_pages(self.api_pages, self.catalog)).drop("body"))
+        return materialize(sp.successful_pages(self.api_pages, self.catalog))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -83,7 +83,8 @@ class Reads:
 
     @cached_property
     def kept_leaves(self) -> DataFrame:
-        return rc.explode_leaves(self.kept, ["run_id", "base", "page_no", "pos"])
+        """Leaves of the kept records; spread by the unique record key first, since flattening is CPU-heavy."""
+        return rc.explode_leaves(by_keys(self.kept, "run_id", "page_no", "pos"), ["run_id", "base", "page_no", "pos"])
 
     @cached_property
     def columns(self) -> DataFrame:

@@ -24,25 +24,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claro.sources.tables import by_keys
+from claro.sources.tables import spread
 
 OK = 200
 JSON_SPACE = " \t\r\n"
 
 
 def successful_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The HTTP 200 response of each (run, page), copies collapsed, with the dataset's envelope and paging keys.
+    """The HTTP 200 response of each (run, page), parsed, copies collapsed, with the dataset's paging flags.
 
-    The catalogue has one row per API dataset (a fixed, schema-sized table); it is joined by ``base`` and Spark
-    broadcasts it when it is small at run time.
+    Bodies are parsed where they are read (:func:`with_records`, in the scan tasks, spread over the cluster when the
+    table has few splits), so parsing is parallel at any size; then one aggregate keyed by (run, page) keeps the latest
+    successful attempt, with map-side partial aggregation so a page landed many times does not make a hot task. The
+    catalogue has one row per API dataset (a fixed, schema-sized table) and is broadcast.
     """
-    ok = by_keys(pages.filter(F.col("http_status") == OK), "run_id", "page_no")
-    latest = ok.groupBy("run_id", "page_no").agg(
-        F.max_by(
-            F.struct("base", "attempt", "requested", "offset_sent", "fetched_at", "body"), F.col("attempt")
-        ).alias("p")
-    )
-    flat = latest.select("run_id", "page_no", "p.*")
     keys = catalog.select(
         F.col("dataset_id").alias("base"),
         "chave_lista",
@@ -50,7 +45,11 @@ def successful_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("param_deslocamento").isNotNull().alias("_has_offset"),
         F.lit(True).alias("_catalogued"),
     )
-    return flat.join(keys, "base", "left")
+    ok = spread(pages.filter(F.col("http_status") == OK)).join(F.broadcast(keys), "base", "left")
+    parsed = with_records(ok).drop("body")
+    value_cols = [c for c in parsed.columns if c not in ("run_id", "page_no")]
+    latest = parsed.groupBy("run_id", "page_no").agg(F.max_by(F.struct(*value_cols), F.col("attempt")).alias("p"))
+    return latest.select("run_id", "page_no", "p.*")
 
 
 def _wrap_value(value_json: Column) -> Column:

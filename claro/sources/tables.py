@@ -35,11 +35,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def by_keys(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` into the session's shuffle-partition count.
+    """Hash-partition ``df`` by ``keys`` into the session's shuffle-partition count, for CPU-heavy work that follows.
 
-    Placed right before a ``groupBy`` on the same keys it replaces that aggregate's exchange rather than adding one, and
-    it pins the partition count: adaptive execution would otherwise merge small shuffle outputs into a few partitions
-    sized for I/O, leaving CPU-heavy work after the shuffle (JSON parsing, flattening) to a few tasks.
+    Adaptive execution merges small shuffle outputs into a few partitions sized for I/O; before per-row work such as
+    flattening JSON that leaves most cores idle. Use it on keys that are unique (or nearly), so it cannot make a hot
+    partition; never in front of an aggregate, where it would defeat map-side partial aggregation.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(partitions, *keys)
