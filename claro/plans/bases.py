@@ -430,3 +430,10 @@ def late_typing_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     extra = [F.count_if(delay.isNotNull()).alias("com_datas"), F.count_if(delay > LATE_TYPING_DAYS).alias("atrasadas")]
     groups = agg.group_sum(cases, ["sg_uf_not", "nu_ano"], [], extra=extra)
     return agg.with_total(groups, ["sg_uf_not", "nu_ano"])
+
+SELECT_LENIENT_COLUMNS_SQL = "SELECT municipio, valor, CAST(NULL AS VARCHAR) AS inexistente FROM outpatient_production"
+
+FOLD_ACCENTS_SQL = """
+SELECT DISTINCT valor, strip_accents(lower(valor)) AS dobrado FROM (
+  SELECT endereco_bairro AS valor FROM dengue_cases UNION ALL SELECT municipio FROM outpatient_production)
+WHERE valor IS NOT NULL"""

@@ -112,3 +112,16 @@ def base_registry(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
 def base_registry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry, _notices = base_registry(read_table(spark, tables_dir, MANIFESTS))
     return registry
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---------------------------------------------
+
+CATALOG_GROUP_COUNTS_SQL = """
+SELECT grupo, count(*) AS datasets, row_number() OVER (ORDER BY grupo ASC NULLS FIRST) AS ordem
+FROM dataset_catalog GROUP BY grupo"""
+
+PAGE_LIMIT_FROM_TEXT_SQL = """
+SELECT dataset_id,
+       TRY_CAST(nullif(regexp_extract(descricao_limite, '(?i)(?:menor ou igual(?: a)?|m[áa]ximo:?|at[ée])\\s*([0-9]+)', 1), '')
+                AS INTEGER) AS limite
+FROM dataset_catalog"""

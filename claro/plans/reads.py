@@ -477,11 +477,21 @@ def group_sum_live(reads: Reads, base: str, group: str, sums: list[str]) -> tupl
         F.sum("registros").cast("bigint").alias("registros"), *[F.sum(f"soma_{s}").alias(f"soma_{s}") for s in sums]
     ).select("run_id", F.lit(1).alias("nivel"), F.lit(None).cast("string").alias(group), *measures, F.lit(0).alias("ordem"))
     rejects = groups.groupBy("run_id").agg(*[F.sum(f"_rej_{s}").alias(s) for s in sums])
-    notices = rejects.select(
+    rejected = rejects.select(
         "run_id",
         F.inline(F.array(*[F.struct(F.lit(s).alias("coluna"), F.col(s).cast("bigint").alias("nao_numericos")) for s in sums])),
     ).filter(F.col("nao_numericos") > 0)
-    return body.unionByName(total), notices
+    rejected = rejected.select(
+        "run_id", F.format_string("%d valor(es) não numérico(s) em '%s'", "nao_numericos", "coluna").alias("aviso")
+    )
+    runs = kept.select("run_id").distinct()
+    names = reads.columns.select("run_id", "name")
+    absent = (
+        runs.select("run_id", F.explode(F.array(*[F.lit(c) for c in [group, *sums]])).alias("name"))
+        .join(names, ["run_id", "name"], "left_anti")
+        .select("run_id", F.format_string("coluna '%s' ausente em todos os registros", "name").alias("aviso"))
+    )
+    return body.unionByName(total), rejected.unionByName(absent)
 
 
 def group_sum_live_production(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from claro.plans import bases
+from claro.plans import bases, catalog
 
 CASES = [
     (bases.parse_numbers, bases.PARSE_NUMBERS_SQL),
@@ -31,6 +31,10 @@ CASES = [
     (bases.top_municipalities, bases.TOP_MUNICIPALITIES_SQL),
     (bases.facet_panel, bases.FACET_PANEL_SQL),
     (bases.municipality_facet, bases.MUNICIPALITY_FACET_SQL),
+    (bases.select_lenient_columns, bases.SELECT_LENIENT_COLUMNS_SQL),
+    (bases.fold_accents, bases.FOLD_ACCENTS_SQL),
+    (catalog.catalog_group_counts, catalog.CATALOG_GROUP_COUNTS_SQL),
+    (catalog.page_limit_from_text, catalog.PAGE_LIMIT_FROM_TEXT_SQL),
 ]
 
 
