@@ -1,0 +1 @@
+"""Column functions: numbers written as text, text folding, slugs and small text parsers."""

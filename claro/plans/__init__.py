@@ -1,0 +1 @@
+"""Whole jobs over a folder of tables, each a function of (spark, tables_dir)."""

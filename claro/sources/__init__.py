@@ -1,0 +1 @@
+"""Reading and writing: tables, landed pages, saved bases, exports and the checkpoint folder."""
