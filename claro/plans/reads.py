@@ -392,8 +392,14 @@ def live_query(reads: Reads, base: str, filters: dict, group: str, detail_column
     )
     w = Window.partitionBy("run_id").orderBy(F.col("registros").desc(), F.col("_first"))
     body = groups.select("run_id", F.lit(0).alias("nivel"), group, "registros", F.row_number().over(w).cast("int").alias("ordem"))
-    total = groups.groupBy("run_id").agg(F.sum("registros").cast("bigint").alias("registros")).select(
-        "run_id", F.lit(1).alias("nivel"), F.lit(None).cast("string").alias(group), "registros", F.lit(0).alias("ordem")
+    per_run = groups.groupBy("run_id").agg(F.sum("registros").cast("bigint").alias("registros"))
+    runs = reads.runs.filter(F.col("base") == base).select("run_id")
+    total = runs.join(per_run, "run_id", "left").select(
+        "run_id",
+        F.lit(1).alias("nivel"),
+        F.lit(None).cast("string").alias(group),
+        F.coalesce(F.col("registros"), F.lit(0)).cast("bigint").alias("registros"),
+        F.lit(0).alias("ordem"),
     )
     detail = rows.select(
         "run_id", "page_no", "pos", *[F.try_element_at("_leaf", F.lit(c)).alias(c) for c in detail_columns]
@@ -473,9 +479,18 @@ def group_sum_live(reads: Reads, base: str, group: str, sums: list[str]) -> tupl
     w = Window.partitionBy("run_id").orderBy(F.col(first_sum).desc(), F.col("_first"))
     measures = ["registros"] + [f"soma_{s}" for s in sums]
     body = groups.select("run_id", F.lit(0).alias("nivel"), group, *measures, F.row_number().over(w).cast("int").alias("ordem"))
-    total = groups.groupBy("run_id").agg(
+    per_run = groups.groupBy("run_id").agg(
         F.sum("registros").cast("bigint").alias("registros"), *[F.sum(f"soma_{s}").alias(f"soma_{s}") for s in sums]
-    ).select("run_id", F.lit(1).alias("nivel"), F.lit(None).cast("string").alias(group), *measures, F.lit(0).alias("ordem"))
+    )
+    runs = reads.runs.filter(F.col("base") == base).select("run_id")
+    total = runs.join(per_run, "run_id", "left").select(
+        "run_id",
+        F.lit(1).alias("nivel"),
+        F.lit(None).cast("string").alias(group),
+        F.coalesce(F.col("registros"), F.lit(0)).cast("bigint").alias("registros"),
+        *[F.coalesce(F.col(f"soma_{s}"), F.lit(0.0)).alias(f"soma_{s}") for s in sums],
+        F.lit(0).alias("ordem"),
+    )
     rejects = groups.groupBy("run_id").agg(*[F.sum(f"_rej_{s}").alias(s) for s in sums])
     rejected = rejects.select(
         "run_id",

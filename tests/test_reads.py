@@ -136,3 +136,12 @@ def test_download_manifest(case):
         assert m.pages == sum(1 for p in brute.runs[run] if p <= stop)
         assert m.columns == brute.repair(brute.columns(run))
         assert m.incomplete == brute.short_gap(run)[0]
+        seen = brute.first_seen()
+        walked = [p for p in brute.runs[run] if p < stop]
+        repeats = sum(seen[(run, p)][0] for p in walked) - len(kept)
+        if reason == "repeat":
+            repeats += seen[(run, stop)][0]
+        offsets, overlap = brute.offset(run)
+        if offsets and (stop > 2 or (stop == 2 and reason == "repeat")):
+            repeats -= overlap
+        assert m.repeats == max(repeats, 0)

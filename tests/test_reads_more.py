@@ -79,10 +79,7 @@ def test_live_query(case):
         for rank, key in enumerate(order, start=1):
             want[(run, 0, key)] = (groups[key], rank)
         want[(run, 1, None)] = (sum(groups.values()), 0)
-    assert {k: v for k, v in got.items() if k[1] == 0} == {k: v for k, v in want.items() if k[1] == 0}
-    for k, v in want.items():
-        if k[1] == 1 and v[0] > 0:
-            assert got[k] == v
+    assert got == want
 
 
 def _live_number(value):
