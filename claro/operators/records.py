@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claro.functions.text import trim_ws
 
-MAX_DEPTH = 5
+MAX_DEPTH = 8
 BLANK_NAME = "sem_nome"
 
 
