@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claro.functions.numbers import is_reject, num
@@ -139,6 +139,7 @@ def quality_sheet(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
         cell_counts(df)
         .groupBy("ordinal")
         .agg(
+            F.sum(n).alias("celulas"),
             F.sum(F.when(valor.isNotNull(), n)).alias("naonulos"),
             F.sum(F.when(valor.isNotNull() & ~filled, n)).alias("brancos"),
             F.sum(F.when(filled, n)).alias("preenchidos"),
@@ -147,7 +148,6 @@ def quality_sheet(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
             F.sum(F.when(violated, n)).alias("violacoes"),
         )
     )
-    rows = df.agg(F.count(F.lit(1))).scalar()
     zero = F.lit(0).cast("bigint")
 
     def z(name: str) -> Column:
@@ -157,7 +157,9 @@ def quality_sheet(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
     return (
         F.broadcast(column_list(df))
         .join(stats, "ordinal", "left")
-        .withColumn("_rows", rows)
+        # Every column has one cell per row, so the largest cell count is the row count (0 for an empty base). The
+        # window spans one row per column of the schema, never the data.
+        .withColumn("_rows", F.coalesce(F.max("celulas").over(Window.partitionBy()), F.lit(0)))
         .select(
             F.lit(base).alias("base"),
             "coluna",
