@@ -437,3 +437,21 @@ FOLD_ACCENTS_SQL = """
 SELECT DISTINCT valor, strip_accents(lower(valor)) AS dobrado FROM (
   SELECT endereco_bairro AS valor FROM dengue_cases UNION ALL SELECT municipio FROM outpatient_production)
 WHERE valor IS NOT NULL"""
+
+
+def _date_sql(column: str) -> str:
+    t = f"trim({column})"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ].*)?') THEN TRY_CAST(substr({t}, 1, 10) AS DATE) "
+        f"WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) END)"
+    )
+
+
+LATE_TYPING_BY_STATE_SQL = f"""
+WITH d AS (SELECT sg_uf_not, nu_ano, date_diff('day', {_date_sql('dt_notific')}, {_date_sql('dt_digita')}) AS atraso
+           FROM dengue_cases)
+SELECT 0 AS nivel, sg_uf_not, nu_ano, count(*) AS registros, count(atraso) AS com_datas,
+       count(*) FILTER (WHERE atraso > {LATE_TYPING_DAYS}) AS atrasadas
+FROM d GROUP BY sg_uf_not, nu_ano
+UNION ALL
+SELECT 1, NULL, NULL, count(*), count(atraso), count(*) FILTER (WHERE atraso > {LATE_TYPING_DAYS}) FROM d"""

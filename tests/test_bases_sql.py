@@ -35,6 +35,7 @@ CASES = [
     (bases.fold_accents, bases.FOLD_ACCENTS_SQL),
     (catalog.catalog_group_counts, catalog.CATALOG_GROUP_COUNTS_SQL),
     (catalog.page_limit_from_text, catalog.PAGE_LIMIT_FROM_TEXT_SQL),
+    (bases.late_typing_by_state, bases.LATE_TYPING_BY_STATE_SQL),
 ]
 
 
