@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 
 def remainder(doc_id: Column | str, modulus: int) -> Column:
-    """CRC-32 of the document id written as text, modulo ``modulus``: a split that stays when documents are added."""
-    return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % modulus
+    """CRC-32 of the document id written as text, modulo ``modulus``: a split that stays when documents are added.
+
+    A null id gives -1, so it is in no class of the split.
+    """
+    text = (F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")
+    return F.coalesce(F.crc32(text) % modulus, F.lit(-1))
 
 
 def labelled_sample(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claro.llm.pieces import read_vocabulary
+from claro.sources.storage import require_checkpoint_dir
 
 CAPACITY, END = 4096, 1
 BLOCK = 2048  # pieces packed together where they are read
@@ -163,6 +164,7 @@ def packed(documents: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) ->
     def repacked(key: tuple[int], pieces: pd.DataFrame) -> pd.DataFrame:
         return placed(pieces.drop(columns=["together"]), (1 << 62) + (key[0] << 32), capacity)
 
+    require_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     first = texts.mapInPandas(tokenized, PIECES + ", together long").checkpoint()  # some 50 bytes for each piece
     again = first.where("together >= 0").groupBy("together").applyInPandas(repacked, PIECES)

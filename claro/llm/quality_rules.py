@@ -137,7 +137,7 @@ def rated(text: Column | str, model: QualityModel) -> Column:
 
 
 def judge(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add the struct ``quality``: the counts, ``base_failed`` and ``kept``. Every row stays, whatever its text."""
+    """Add the struct ``quality``, in place of a column of that name: the counts, ``base_failed`` and ``kept``. Every row stays, whatever its text."""
     told = documents.withColumn("quality", rated("text", model))
     failed = (F.col("quality.n_words") < MIN_WORDS) | (
         100 * F.col("quality.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("quality.n_words")
@@ -146,6 +146,12 @@ def judge(documents: DataFrame, model: QualityModel) -> DataFrame:
     return told.withColumn("quality", F.col("quality").withField("base_failed", failed).withField("kept", kept))
 
 
+def without_poor(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents that the rules keep, with their columns."""
+    told = judge(documents.select("text", F.struct(*documents.columns).alias("row")), model)
+    return told.where("quality.kept").select("row.*")
+
+
 def fitted(spark: SparkSession, tables: str) -> QualityModel:
     """The model of a folder's labelled documents."""
     documents, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claro.llm.components import components
+from claro.sources.storage import require_checkpoint_dir
 
 SHINGLE, BITS, SEED = 3, 2, 42
 LOWER = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
@@ -107,6 +108,7 @@ def near_duplicates(documents: DataFrame, bits: int = BITS) -> DataFrame:
     Documents without words share the fingerprint 0 and are linked like any others. A null doc_id stays null and names no
     group unless no other id is in it. Repeated rows stay.
     """
+    require_checkpoint_dir(documents.sparkSession)
     hashed = documents.select("doc_id", simhash("text").alias("fingerprint")).checkpoint()  # a few bytes for each document
     nodes = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = components(links(nodes, bits))
@@ -118,6 +120,17 @@ def near_duplicates(documents: DataFrame, bits: int = BITS) -> DataFrame:
     return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, bits: int = BITS) -> DataFrame:
+    """The documents, with their columns, of which one of each near-duplicate group stays: the one that names it.
+
+    Rows with the same id and text are one document.
+    """
+    groups = near_duplicates(documents, bits)
+    leading = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("leading_id")).distinct()
+    kept = documents.join(leading, F.col("doc_id").eqNullSafe(F.col("leading_id")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))

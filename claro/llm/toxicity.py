@@ -117,6 +117,12 @@ def fitted(spark: SparkSession, tables: str) -> tuple[bytes, float]:
     return fit(labelled_sample(documents, labels, "toxic", ~held_out()))
 
 
+def without_toxic(documents: DataFrame, model: tuple[bytes, float]) -> DataFrame:
+    """The documents that aren't toxic, with their columns."""
+    told = documents.withColumn("_toxicity", toxicity("text", model))
+    return told.where(F.col("_toxicity.score") < TOXIC_FROM).select(*documents.columns)
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, with its offending sentences."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
