@@ -9,9 +9,12 @@ other blocks. Only lengths and checksums are ever shuffled, never tokens.
 
 from __future__ import annotations
 
+import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -28,26 +31,32 @@ CAPACITY, END = 4096, 1
 BLOCK = 2048  # pieces packed together where they are read
 LEFT = 8  # emptiest bins of a block that are packed again
 TOGETHER = 16  # input partitions whose emptiest bins meet
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_200_000
+WORD = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+(?=[.,!?*#$%&|;:])|[^ \t\n\r\x0b\x0c]+")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
 class WordIds(dict):
-    """Word -> its token ids as little-endian 32-bit integers, for a vocabulary whose tokens end at white space."""
+    """Word -> its token ids as 32-bit integers, for a lower-casing vocabulary whose tokens end at white space.
+
+    Such a vocabulary also splits between letters and punctuation, so a word is looked up without the marks behind it.
+    """
 
     def __init__(self, vocabulary: bytes) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
 
-    def encode(self, texts: list[str], end: int = END) -> list[bytes]:
-        """Ids of whole texts with the end id behind; each new word is tokenized once."""
-        split = [t.encode().split() for t in texts]
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return ids
+
+    def encode(self, text: str, end: int = END) -> bytes:
+        """Ids of a whole text with the end id behind; each distinct word is tokenized once."""
         if len(self) > WORDS_KEPT:
             self.clear()
-        new = list(set().union(*split) - self.keys())
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded, strict=True))
-        last = np.array([end], "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, s)) + last for s in split]
+        low = text.lower()  # equal to lower-casing after composing characters only if neither form needs composing
+        if "Σ" in text or not (is_normalized("NFC", text) and is_normalized("NFC", low)):
+            low = text
+        return b"".join(map(self.__getitem__, WORD.findall(low))) + array("I", [end]).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -147,14 +156,11 @@ def packed(documents: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) ->
             return done.assign(together=np.where(done["sequence_id"].isin(again), partition // TOGETHER, -1))
 
         for batch in batches:
-            for i in range(0, len(batch), 200):
-                part = batch.iloc[i : i + 200]
-                for doc_id, ids in zip(part["doc_id"], words.encode(part["text"].fillna("").tolist()), strict=True):
-                    rows += [
-                        (doc_id, k, a // 4, len(piece) // 4, crc32(piece))
-                        for k, a in enumerate(range(0, len(ids), 4 * capacity))
-                        if (piece := ids[a : a + 4 * capacity])
-                    ]
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                ids = words.encode(text or "")
+                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
+                    piece = ids[at : at + 4 * capacity]
+                    rows.append((doc_id, k, at // 4, len(piece) // 4, crc32(piece)))
                 while len(rows) >= BLOCK:
                     yield block_of(rows[:BLOCK])
                     rows, block = rows[BLOCK:], block + 1
