@@ -27,6 +27,7 @@ from claro.llm.labelled import remainder
 from claro.llm.simhash import LOWER
 
 K = 5.0
+BLOCK_WORDS, PART_KEYS = 750_000, 4_000_000  # words of a block of documents, and keys that one task adds up
 END = b""  # no word is empty
 WORDS_KEPT = 500_000
 COUNTS = "source long, size int, part int, keys binary, counts binary"
@@ -79,7 +80,7 @@ class Tally:
         self.counts = np.bincount(self.inverse[trained], minlength=len(self.keys)).astype("<u4")
 
     def rows(self, source: int, size: int, parts: int) -> Iterator[tuple[int, int, int, bytes, bytes]]:
-        """What goes to each part of the key range, the keys as differences."""
+        """What goes to each part of the key range, the keys as differences; parts without keys get no row."""
         step = (1 << (64 if size == 1 else 56)) // parts + 1
         edges = np.searchsorted(self.keys, np.array([p * step for p in range(1, parts)], np.uint64))
         for part, (keys, counts) in enumerate(zip(np.split(self.keys, edges), np.split(self.counts, edges), strict=True)):
@@ -140,7 +141,8 @@ def scores(documents: DataFrame, trained: Column) -> DataFrame:
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select("doc_id", "text", trained.alias("trained"))
     words, distinct = corpus_size(rows.select("text", "trained"), parts)
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(4 * parts))).repartition(parts, "block")
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(words // BLOCK_WORDS + 1))).repartition(parts, "block")
+    ranges = 2 * words // PART_KEYS + 1
 
     def asked(block: pd.DataFrame) -> pd.DataFrame:
         keys, mark = block_keys(block["text"], block["trained"])
@@ -148,7 +150,7 @@ def scores(documents: DataFrame, trained: Column) -> DataFrame:
         followed = np.ones(len(mark), bool)
         followed[np.cumsum([len(k) for k in keys]) - 1] = False
         source = int(block["block"].iloc[0])
-        found = [*Tally(np.concatenate(keys), mark).rows(source, 1, parts), *Tally(pairs, mark[followed]).rows(source, 2, parts)]
+        found = [*Tally(np.concatenate(keys), mark).rows(source, 1, ranges), *Tally(pairs, mark[followed]).rows(source, 2, ranges)]
         return pd.DataFrame(found, columns=["source", "size", "part", "keys", "counts"])
 
     def answered(part: pd.DataFrame) -> pd.DataFrame:
