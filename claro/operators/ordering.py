@@ -2,7 +2,8 @@
 
 ``row_number().over(Window.orderBy(...))`` with no partition key sends every row to a single task. Here the rows are
 range-partitioned and sorted by Spark, each partition counts its rows, the (tiny, one row per partition) counts become
-offsets, and the offsets are broadcast back: the position is ``offset + index within partition``.
+offsets, and the offsets are broadcast back: the position is ``offset + index within partition``. The sorted rows are
+checkpointed first: sorting them anew could cut the partitions elsewhere, and the offsets would no longer fit.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claro.sources.storage import require_checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in the lower 33 bits
 
 
@@ -18,10 +21,11 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "ordem") -> DataFr
 
     ``order`` must be a total order (ties broken down to unique keys) for the positions to be deterministic.
     """
+    require_checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_rid"), _ROW_BITS)).withColumn(
         "_idx", F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    )
+    ).checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a window over it is bounded by the partition count, not by the data.
     offsets = sizes.select(

@@ -344,7 +344,7 @@ def cap_notices(reads: Reads, base: str, cap: int = LIVE_RECORD_CAP) -> DataFram
     limit = cap or LIVE_RECORD_CEILING
     counts = reads.kept.filter(F.col("base") == base).groupBy("run_id").agg(F.count(F.lit(1)).alias("kept"))
     return counts.filter(F.col("kept") > limit).select(
-        "run_id", F.format_string(f"Limite de {limit} registros atingido; a leitura tinha %d.", F.col("kept")).alias("aviso")
+        "run_id", F.format_string(f"A leitura tem %d registros; a resposta usa os primeiros {limit}.", F.col("kept")).alias("aviso")
     )
 
 
@@ -497,14 +497,14 @@ def group_sum_live(reads: Reads, base: str, group: str, sums: list[str]) -> tupl
         F.inline(F.array(*[F.struct(F.lit(s).alias("coluna"), F.col(s).cast("bigint").alias("nao_numericos")) for s in sums])),
     ).filter(F.col("nao_numericos") > 0)
     rejected = rejected.select(
-        "run_id", F.format_string("%d valor(es) não numérico(s) em '%s'", "nao_numericos", "coluna").alias("aviso")
+        "run_id", F.format_string("%d célula(s) de '%s' ficaram fora da soma: não são números", "nao_numericos", "coluna").alias("aviso")
     )
     runs = kept.select("run_id").distinct()
     names = reads.columns.select("run_id", "name")
     absent = (
         runs.select("run_id", F.explode(F.array(*[F.lit(c) for c in [group, *sums]])).alias("name"))
         .join(names, ["run_id", "name"], "left_anti")
-        .select("run_id", F.format_string("coluna '%s' ausente em todos os registros", "name").alias("aviso"))
+        .select("run_id", F.format_string("nenhum registro da leitura tem a coluna '%s'", "name").alias("aviso"))
     )
     return body.unionByName(total), rejected.unionByName(absent)
 

@@ -16,7 +16,7 @@ from claro.functions.text import WHITESPACE, col, parse_moment
 from claro.operators.ordering import rank_rows
 
 BLANK_NAME = "sem_nome"
-EMPTY_NOTICE = "Nenhum registro encontrado"
+EMPTY_NOTICE = "A leitura não trouxe registros; a base não foi gravada."
 
 
 def ingest_ndjson(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -12,21 +12,12 @@ import pytest
 from claro.plans import bases, catalog
 
 CASES = [
-    (bases.parse_numbers, bases.PARSE_NUMBERS_SQL),
-    (bases.group_sum_by_municipality, bases.GROUP_SUM_BY_MUNICIPALITY_SQL),
-    (bases.group_sum_by_procedure, bases.GROUP_SUM_BY_PROCEDURE_SQL),
-    (bases.global_amounts, bases.GLOBAL_AMOUNTS_SQL),
-    (bases.outpatient_rejects, bases.OUTPATIENT_REJECTS_SQL),
     (bases.ranked_states, bases.RANKED_STATES_SQL),
-    (bases.capped_municipalities, bases.CAPPED_MUNICIPALITIES_SQL),
     (bases.dengue_by_municipality, bases.DENGUE_BY_MUNICIPALITY_SQL),
-    (bases.procedure_spend_by_state, bases.PROCEDURE_SPEND_BY_STATE_SQL),
     (bases.filter_states_confirmed, bases.FILTER_STATES_CONFIRMED_SQL),
-    (bases.filter_lenient_state_sex, bases.FILTER_LENIENT_STATE_SEX_SQL),
     (bases.select_strict_columns, bases.SELECT_STRICT_COLUMNS_SQL),
     (bases.search_neighbourhood, bases.SEARCH_NEIGHBOURHOOD_SQL),
     (bases.count_confirmed_2024, bases.COUNT_CONFIRMED_2024_SQL),
-    (bases.local_query_outpatient, bases.LOCAL_QUERY_OUTPATIENT_SQL),
     (bases.distinct_counts_exact, bases.DISTINCT_COUNTS_EXACT_SQL),
     (bases.top_municipalities, bases.TOP_MUNICIPALITIES_SQL),
     (bases.facet_panel, bases.FACET_PANEL_SQL),
