@@ -109,9 +109,12 @@ def exchange(lengths: np.ndarray, where: np.ndarray, fills: np.ndarray, emptiest
     return found
 
 
-def pack(lengths: np.ndarray, capacity: int = CAPACITY, tries: int = 100) -> np.ndarray:
-    """Bin of each piece. The search ends when no fewer bins can hold the pieces, no exchange helps, or after ``tries``."""
-    where = best_fit(lengths, capacity)
+def pack(lengths: np.ndarray, capacity: int = CAPACITY, tries: int = 100, start: np.ndarray | None = None) -> np.ndarray:
+    """Bin of each piece. The search ends when no fewer bins can hold the pieces, no exchange helps, or after ``tries``.
+
+    It begins with the bins in ``start``, or else with a best-fit packing.
+    """
+    where = best_fit(lengths, capacity) if start is None else start.copy()
     fills = np.bincount(where, lengths).astype(np.int64)
     least = -(-int(lengths.sum()) // capacity)
     stuck: set[tuple[int, ...]] = set()
