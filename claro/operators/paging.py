@@ -132,17 +132,15 @@ def offset_modes(pairs: DataFrame) -> DataFrame:
     )
 
 
-def pagination_statuses(pairs: DataFrame, stats: DataFrame) -> DataFrame:
+def pagination_statuses(pairs: DataFrame, pages: DataFrame, flags: DataFrame) -> DataFrame:
     """Per read: ``status`` from its first two pages (repetida > registro > incompleta > ok; sem paginação when the
-    dataset has no paging parameters), ``page1`` and ``page2`` sizes."""
-    page1 = stats.filter(F.col("page_no") == 1).select(
-        "run_id", F.col("requested").alias("_n"), "_has_limit", "_has_offset", "_catalogued"
-    )
-    info = stats.groupBy("run_id").agg(
-        F.first("_has_limit").alias("_lim"), F.first("_has_offset").alias("_off"), F.first("_catalogued").alias("_cat")
-    )
+    dataset has no paging parameters), ``page1`` and ``page2`` sizes.
+
+    ``flags`` has one row per dataset of the API catalogue and is broadcast.
+    """
+    page1 = pages.filter(F.col("page_no") == 1).select("run_id", F.col("requested").alias("_n"))
     a, b = F.col("a"), F.col("b")
-    unpaged = F.coalesce(F.col("_cat"), F.lit(False)) & ~(F.col("_lim") & F.col("_off"))
+    unpaged = F.coalesce(F.col("_catalogued"), F.lit(False)) & ~(F.col("_has_limit") & F.col("_has_offset"))
     status = (
         F.when(unpaged, F.lit("sem paginação"))
         .when((F.size(a) > 0) & (F.size(b) > 0) & (a == b), F.lit("repetida"))
@@ -151,8 +149,8 @@ def pagination_statuses(pairs: DataFrame, stats: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return (
-        pairs.join(page1.select("run_id", "_n"), "run_id", "left")
-        .join(info, "run_id", "left")
+        pairs.join(page1, "run_id", "left")
+        .join(F.broadcast(flags), "base", "left")
         .select("run_id", "base", status.alias("status"), F.size(a).cast("int").alias("page1"), F.size(b).cast("int").alias("page2"))
     )
 

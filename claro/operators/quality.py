@@ -2,8 +2,8 @@
 
 A rule (one row of a rules table) names a table, a column and what its values must meet: a type (integer, number,
 boolean, text), allowed values, an inclusive minimum and maximum, and whether a value is required. Null and empty text
-are *absent* and fail only ``obrigatorio``. Otherwise the value is trimmed and checked in order type → allowed values
-→ minimum → maximum; the first failing check is the violation.
+are *absent* and fail only ``obrigatorio``. Otherwise the value is trimmed; one of the wrong type fails only that check, any
+other fails every check of allowed values, minimum and maximum that it does not meet.
 
 Rules are configuration, one row per column, so they are read to the driver to build one check expression per rule;
 the data itself is checked by Spark in one scan per table, and violations are counted with one grouped aggregate.
@@ -82,38 +82,40 @@ def _typed(v: Column, tipo: str) -> tuple[Column, Column | None, Column | None]:
     return F.lit(True), v, None
 
 
-def violation(value: Column, rule: Rule) -> Column:
-    """Name of the first failing check of ``rule`` on ``value``, null when the value passes."""
-    absent = value.isNull() | (value == "")
+def failing_checks(value: Column, rule: Rule) -> Column:
+    """Names of the checks of ``rule`` that ``value`` fails, empty when it passes."""
     v = trim_ws(value)
     ok, converted, number = _typed(v, rule.tipo)
-    expr = F.when(absent, F.lit("obrigatorio") if rule.obrigatorio else F.lit(None)).when(~ok, F.lit("tipo"))
+    checks = []
     if rule.valores is not None:
-        expr = expr.when(~F.coalesce(converted.isin(list(rule.valores)), F.lit(False)), F.lit("valores"))
+        checks.append(F.when(~F.coalesce(converted.isin(list(rule.valores)), F.lit(False)), F.lit("valores")))
     if number is not None:
         comparable = ~F.isnan(number)
         if rule.minimo is not None:
-            expr = expr.when(comparable & (number < F.lit(rule.minimo)), F.lit("minimo"))
+            checks.append(F.when(comparable & (number < F.lit(rule.minimo)), F.lit("minimo")))
         if rule.maximo is not None:
-            expr = expr.when(comparable & (number > F.lit(rule.maximo)), F.lit("maximo"))
-    return expr
+            checks.append(F.when(comparable & (number > F.lit(rule.maximo)), F.lit("maximo")))
+    none = F.array().cast("array<string>")
+    return (
+        F.when(value.isNull() | (value == ""), F.array(F.lit("obrigatorio")) if rule.obrigatorio else none)
+        .when(~ok, F.array(F.lit("tipo")))
+        .otherwise(F.array_compact(F.array(*checks)) if checks else none)
+    )
 
 
 def violations(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
-    """Violating cells of ``df``: every input column plus ``coluna`` and ``regra`` (one row per cell and rule)."""
+    """Violating cells of ``df``: every input column plus ``coluna`` and ``regra`` (one row per cell and failing check)."""
     mine = [r for r in rules if r.base == base and r.coluna in set(df.columns)]
     if not mine:
         return df.limit(0).select("*", F.lit(None).cast("string").alias("coluna"), F.lit(None).cast("string").alias("regra"))
-    checks = F.array(
-        *[F.struct(F.lit(r.coluna).alias("coluna"), violation(col(r.coluna), r).alias("regra")) for r in mine]
-    )
-    found = spread(df).select("*", F.explode(F.filter(checks, lambda c: c["regra"].isNotNull())).alias("_v"))
-    return found.select(*[col(c) for c in df.columns], F.col("_v.coluna").alias("coluna"), F.col("_v.regra").alias("regra"))
+    failed = F.array(*[F.struct(F.lit(r.coluna).alias("coluna"), failing_checks(col(r.coluna), r).alias("regras")) for r in mine])
+    cells = spread(df).select("*", F.explode(F.filter(failed, lambda c: F.size(c["regras"]) > 0)).alias("_c"))
+    found = cells.select("*", F.explode("_c.regras").alias("_r"))
+    return found.select(*[col(c) for c in df.columns], F.col("_c.coluna").alias("coluna"), F.col("_r").alias("regra"))
 
 
-def violation_counts(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
-    """``base``, ``coluna``, ``regra``, ``violacoes`` for every rule and check that has violations."""
-    found = violations(df, base, rules).select("coluna", "regra")
+def violation_counts(found: DataFrame, base: str) -> DataFrame:
+    """``base``, ``coluna``, ``regra``, ``violacoes`` of the cells that :func:`violations` found."""
     return found.groupBy("coluna", "regra").agg(F.count(F.lit(1)).alias("violacoes")).select(
         F.lit(base).alias("base"), "coluna", "regra", "violacoes"
     )
@@ -131,9 +133,9 @@ def quality_sheet(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
     rule_check = None
     for i, name in enumerate(df.columns, start=1):
         if name in mine:
-            hit = violation(valor, mine[name]).isNotNull()
+            hit = F.size(failing_checks(valor, mine[name]))
             rule_check = (F.when(F.col("ordinal") == i, hit) if rule_check is None else rule_check.when(F.col("ordinal") == i, hit))
-    violated = F.lit(False) if rule_check is None else F.coalesce(rule_check.otherwise(F.lit(False)), F.lit(False))
+    violated = F.lit(0) if rule_check is None else rule_check.otherwise(F.lit(0))
     n = F.col("n")
     stats = (
         cell_counts(df)
@@ -145,7 +147,7 @@ def quality_sheet(df: DataFrame, base: str, rules: Sequence[Rule]) -> DataFrame:
             F.sum(F.when(filled, n)).alias("preenchidos"),
             F.sum(F.when(filled & num(valor).isNotNull(), n)).alias("numericos"),
             F.sum(F.when(is_reject(valor), n)).alias("rejeitos"),
-            F.sum(F.when(violated, n)).alias("violacoes"),
+            F.sum(violated * n).alias("violacoes"),
         )
     )
     zero = F.lit(0).cast("bigint")

@@ -1,10 +1,8 @@
 """Record-level operators for landed reads: identity and first copies, flattening to dotted names, column lists and
 column-name repair.
 
-Flattening walks a JSON object depth-first in body order: nested objects become ``parent.child`` names, an empty
-object yields nothing, a list is one leaf holding its compact JSON text, JSON null a leaf with a null value. The walk
-is one Spark expression per record (nested ``transform`` calls unrolled to :data:`MAX_DEPTH` levels), so flattening
-needs no shuffle; objects nested deeper than that are kept as one leaf with their JSON text.
+Flattening walks a JSON object depth-first in body order, to any depth: nested objects become ``parent.child`` names, an
+empty object yields nothing, a list is one leaf holding its compact JSON text, JSON null a leaf with a null value.
 """
 
 from __future__ import annotations
@@ -12,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claro.functions.json_values import leaves_udf
 from claro.functions.text import trim_ws
 
-MAX_DEPTH = 8
 BLANK_NAME = "sem_nome"
 
 
@@ -31,67 +29,13 @@ def first_copies(records: DataFrame, keys: tuple[str, ...] = ("run_id",)) -> Dat
     ).select(*keys, "fp", "_first.page_no", "_first.pos", "_first.record", "copies")
 
 
-def _kind(value: Column) -> Column:
-    """JSON type of a variant as the first word of its schema: OBJECT, ARRAY, STRING, BOOLEAN, VOID (null) or a
-    number type (BIGINT, DECIMAL, DOUBLE ...). One evaluation, so it is cheap inside lambdas."""
-    return F.coalesce(F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1), F.lit("VOID"))
-
-
-NUMBER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
-_LEAF = "array<struct<name:string,value:string,kind:string>>"
-
-
-def _entries(text: Column) -> Column:
-    """``(key, raw, kind)`` of each member of a JSON object text, in body order.
-
-    The text is parsed twice (to a string map for raw, order-preserving values and to a variant map for types); both
-    parses are referenced once, outside any lambda.
-    """
-    zipped = F.arrays_zip(
-        F.map_entries(F.from_json(text, "map<string,string>")).alias("e"),
-        F.map_values(F.from_json(text, "map<string,variant>")).alias("v"),
-    )
-    return F.transform(
-        zipped, lambda z: F.struct(z["e"]["key"].alias("k"), z["e"]["value"].alias("raw"), _kind(z["v"]).alias("kind"))
-    )
-
-
-def _leaves(text: Column, prefix: Column | None, depth: int) -> Column:
-    def per_entry(e: Column) -> Column:
-        name = e["k"] if prefix is None else F.concat(prefix, F.lit("."), e["k"])
-        leaf = F.array(F.struct(name.alias("name"), e["raw"].alias("value"), e["kind"].alias("kind")))
-        if depth >= MAX_DEPTH:
-            return leaf
-        return F.when(e["kind"] == "OBJECT", _leaves(e["raw"], name, depth + 1)).otherwise(leaf)
-
-    return F.flatten(F.transform(_entries(text), per_entry))
-
-
 def record_leaves(record: Column) -> Column:
     """Leaves of a JSON record as ``array<struct<name, value, kind, idx>>`` in first-appearance order.
 
     ``value`` is text: strings as they are, ``true``/``false``, numbers as JSON text, lists as compact JSON, null for
-    JSON null; ``kind`` is the JSON type (see :func:`_kind`). When two leaves get the same name, the later one's value
-    wins at the earlier one's place (an ``aggregate`` fold over the leaves, which are built once).
+    JSON null. When two leaves get the same name, the later one's value wins at the earlier one's place.
     """
-    folded = F.aggregate(
-        _leaves(record, None, 1),
-        F.array().cast(_LEAF),
-        lambda acc, leaf: F.when(
-            F.exists(acc, lambda a: a["name"] == leaf["name"]),
-            F.transform(
-                acc,
-                lambda a: F.when(
-                    a["name"] == leaf["name"],
-                    F.struct(a["name"].alias("name"), leaf["value"].alias("value"), leaf["kind"].alias("kind")),
-                ).otherwise(a),
-            ),
-        ).otherwise(F.concat(acc, F.array(leaf))),
-    )
-    return F.transform(
-        folded,
-        lambda leaf, i: F.struct(leaf["name"].alias("name"), leaf["value"].alias("value"), leaf["kind"].alias("kind"), i.alias("idx")),
-    )
+    return leaves_udf()(record)
 
 
 def explode_leaves(records: DataFrame, keep: list[str]) -> DataFrame:

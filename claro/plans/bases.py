@@ -18,6 +18,7 @@ from claro.operators import aggregate as agg
 from claro.operators import filters as flt
 from claro.operators import profile as prof
 from claro.operators.ordering import rank_rows
+from claro.sources.storage import save_parts
 from claro.sources.tables import as_text, read_table
 
 OUTPATIENT = "outpatient_production"
@@ -136,9 +137,10 @@ def select_strict_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flt.select_strict(outpatient(spark, tables_dir), ["uf", "valor", "uf", "endereco_cep"])
 
 
-def select_lenient_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outpatient rows projected on municipio, valor and a column the base lacks (nulls)."""
-    rows, _missing = flt.select_lenient(outpatient(spark, tables_dir), ["municipio", "valor", "inexistente"])
+def select_lenient_columns(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outpatient rows projected on municipio, valor and a column the base lacks (nulls), with a notice of it beside."""
+    rows, missing = flt.select_lenient(outpatient(spark, tables_dir), ["municipio", "valor", "inexistente"])
+    save_parts(spark, "select_lenient", out_dir, notices=flt.missing_column_notices(rows, missing))
     return rows
 
 
@@ -200,14 +202,18 @@ def local_query(
     return LocalAnswer(count, detail, capped, groups)
 
 
-def local_query_outpatient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SP-or-unknown-state production of 2023-2024 by state and sex: ranked summary with the grand total."""
+def local_query_outpatient(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """SP-or-unknown-state production of 2023-2024 by state and sex: ranked summary with the grand total.
+
+    The count of filtered rows, the number of groups and the detail rows are written beside.
+    """
     answer = local_query(
         outpatient(spark, tables_dir),
         {"uf": ["SP", None], "ano": ["2023", "2024"]},
         ["uf", "sexo"],
         ["valor", "qtd"],
     )
+    save_parts(spark, "local_query", out_dir, count=answer.count, groups=answer.groups, detail=answer.detail)
     return answer.summary
 
 

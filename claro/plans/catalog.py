@@ -9,6 +9,7 @@ from claro.functions import text as tx
 from claro.operators import filters as flt
 from claro.operators.ordering import rank_rows
 from claro.operators.profile import count_by
+from claro.sources.storage import save_parts
 from claro.sources.tables import read_table
 
 CATALOG = "dataset_catalog"
@@ -109,8 +110,10 @@ def base_registry(manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return registry, notices
 
 
-def base_registry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    registry, _notices = base_registry(read_table(spark, tables_dir, MANIFESTS))
+def base_registry_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The registry of saved bases; notices of manifests with unreadable filters are written beside."""
+    registry, notices = base_registry(read_table(spark, tables_dir, MANIFESTS))
+    save_parts(spark, "base_registry", out_dir, notices=notices)
     return registry
 
 

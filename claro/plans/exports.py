@@ -1,6 +1,6 @@
 """Export jobs: detail CSV, summary CSV with TOTAL last, JSON documents, export manifest, cell cleaning and sheet caps.
 
-Each job returns the exported rows as a DataFrame; given ``out_dir`` it also writes the file(s) there.
+Each job returns the exported rows and writes its files to ``out_dir``, or to a new folder of this run.
 """
 
 from __future__ import annotations
@@ -9,25 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claro.operators import aggregate as agg
 from claro.operators import filters as flt
-from claro.plans.bases import DENGUE, OUTPATIENT, dengue, outpatient
+from claro.plans.bases import OUTPATIENT, dengue, outpatient
 from claro.sources import export as ex
-
-
-def _out(out_dir: str | None, name: str) -> str | None:
-    return None if out_dir is None else f"{out_dir.rstrip('/')}/{name}"
+from claro.sources.storage import job_folder, save_parts
 
 
 def export_detail_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """MG production rows, all columns, as CSV records (and one CSV file with BOM and header)."""
     rows = flt.filter_in(outpatient(spark, tables_dir), {"uf": ["MG"]})
-    return ex.export_detail_csv(rows, _out(out_dir, "detalhe.csv"))
+    return ex.export_detail_csv(rows, f"{job_folder(spark, 'export_detail_csv', out_dir)}/detalhe.csv")
 
 
 def export_summary_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Amount and quantity per state as CSV rows: groups in summary order, TOTAL last."""
     summary = agg.ranked_summary(outpatient(spark, tables_dir), ["uf"], ["valor", "qtd"])
     rows = ex.summary_csv_rows(summary, ["uf"])
-    return ex.export_summary_csv(rows, ["uf"], _out(out_dir, "resumo.csv"))
+    return ex.export_summary_csv(rows, ["uf"], f"{job_folder(spark, 'export_summary_csv', out_dir)}/resumo.csv")
 
 
 def export_result_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,7 +33,7 @@ def export_result_json(spark: SparkSession, tables_dir: str, out_dir: str | None
     columns = ["uf", "municipio", "valor"]
     rows = flt.filter_in(outpatient(spark, tables_dir), filters)
     docs = ex.json_documents(rows, OUTPATIENT, filters, columns)
-    return ex.export_result_json(docs, _out(out_dir, "resultado.jsonl"))
+    return ex.export_result_json(docs, f"{job_folder(spark, 'export_result_json', out_dir)}/resultado.jsonl")
 
 
 def export_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,16 +44,16 @@ def export_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.export_manifest(base, filtered, OUTPATIENT, filters, ["uf", "municipio", "valor"], ["uf"], ["valor"])
 
 
-def sanitize_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sanitize_notes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dengue free-text notes made safe for a spreadsheet, with a flag for cut cells."""
     rows = dengue(spark, tables_dir).filter("ds_obs IS NOT NULL").select("nu_notific", "ds_obs")
-    clean, _notice = ex.sanitize_cells(rows, "ds_obs")
+    clean, notice = ex.sanitize_cells(rows, "ds_obs")
+    save_parts(spark, "sanitize_cells", out_dir, notices=notice)
     return clean
 
 
 def cap_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Notification and municipality of at most a sheet's worth of dengue rows."""
-    rows, _notice = ex.cap_rows(dengue(spark, tables_dir).select("nu_notific", "id_municip"))
-    if out_dir is not None:
-        rows.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{DENGUE}_planilha")
-    return rows
+    rows, notice = ex.cap_rows(dengue(spark, tables_dir).select("nu_notific", "id_municip"))
+    folder = save_parts(spark, "cap_export", out_dir, planilha=rows, notices=notice)
+    return spark.read.parquet(f"{folder}/planilha")  # the rows written; a limit may choose others when run again

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claro.operators import quality as q
+from claro.sources.storage import job_folder
 from claro.sources.tables import as_text, read_table
 
 RULES = "value_rules"
@@ -21,17 +22,19 @@ def text_base(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def validate_values(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Violations per table, column and check of the declared value rules.
 
-    With ``quarantine_dir`` the violating rows (with column and rule) of each table are written there.
+    The violating rows of each table, with column and rule, are written to ``quarantine_dir``, or to a new folder of this
+    run; the counts are taken from them.
     """
     rules = q.read_rules(read_table(spark, tables_dir, RULES))
+    quarantine = job_folder(spark, "quarantine", quarantine_dir)
     parts = []
     for name in RULED_TABLES:
         if not any(r.base == name for r in rules):
             continue
         base = text_base(spark, tables_dir, name)
-        if quarantine_dir is not None:
-            q.violations(base, name, rules).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{name}")
-        parts.append(q.violation_counts(base, name, rules))
+        found = q.violations(base, name, rules)
+        found.write.parquet(f"{quarantine}/{name}")
+        parts.append(q.violation_counts(spark.read.schema(found.schema).parquet(f"{quarantine}/{name}"), name))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -19,7 +19,7 @@ from claro.functions.text import WHITESPACE, trim_ws
 from claro.operators import paging as pg
 from claro.operators import records as rc
 from claro.sources import pages as sp
-from claro.sources.storage import materialize
+from claro.sources.storage import job_folder, materialize, save_parts
 from claro.sources.tables import by_keys, read_table
 
 API_PAGES = "api_pages"
@@ -28,19 +28,24 @@ DENGUE_READS = "vigilancia/dengue-notificacoes"
 PRODUCTION_READS = "assistencia/producao-ambulatorial"
 LIVE_RECORD_CAP = 1000  # records a live query fetches per read by default
 LIVE_RECORD_CEILING = 100_000  # what a cap of 0 means
-DETAIL_CEILING = 1_000_000  # above this many records a live query keeps only its summary
+DETAIL_CEILING = 1_000_000  # an answer with more detail rows than this keeps only its summary
 
 
 class Reads:
     """Shared, lazily built views of the landed reads (see module doc)."""
 
-    def __init__(self, api_pages: DataFrame, catalog: DataFrame):
+    def __init__(self, api_pages: DataFrame, catalog: DataFrame, last_page: int | None = None):
         self.api_pages = api_pages
         self.catalog = catalog
+        self.last_page = last_page
 
     @classmethod
-    def load(cls, spark: SparkSession, tables_dir: str) -> Reads:
-        return cls(read_table(spark, tables_dir, API_PAGES), read_table(spark, tables_dir, CATALOG))
+    def load(cls, spark: SparkSession, tables_dir: str, base: str | None = None, last_page: int | None = None) -> Reads:
+        """Reads of one dataset, or of all; with ``last_page``, only the pages up to it are read and parsed."""
+        pages = read_table(spark, tables_dir, API_PAGES)
+        if base is not None:
+            pages = pages.filter(F.col("base") == base)
+        return cls(pages, read_table(spark, tables_dir, CATALOG), last_page)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -49,7 +54,10 @@ class Reads:
         Parsing bodies is the expensive step and every job reads its result in several branches, so it is materialized
         once (see :func:`claro.sources.storage.materialize`).
         """
-        return materialize(sp.successful_pages(self.api_pages, self.catalog))
+        landed = self.api_pages
+        if self.last_page is not None:
+            landed = landed.filter(F.col("page_no") <= self.last_page)
+        return materialize(sp.successful_pages(landed, self.catalog))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -66,7 +74,8 @@ class Reads:
 
     @cached_property
     def runs(self) -> DataFrame:
-        return pg.runs_of(self.stats)
+        """Every read with a successful page, whatever pages are parsed."""
+        return pg.runs_of(self.api_pages.filter(F.col("http_status") == sp.OK))
 
     @cached_property
     def stops(self) -> DataFrame:
@@ -98,9 +107,13 @@ class Reads:
 # --- records --------------------------------------------------------------------------------------------------------
 
 
-def extract_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of every successful page (copies kept); an invalid body gives one row with pos 0 and no record."""
+def extract_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records of every successful page (copies kept); an invalid body gives one row with pos 0 and no record.
+
+    Notices with the number of invalid bodies per dataset are written beside (see ``save_parts``).
+    """
     reads = Reads.load(spark, tables_dir)
+    save_parts(spark, "extract_records", out_dir, notices=invalid_body_notices(reads))
     valid = reads.records.select("run_id", "page_no", "pos", "record")
     invalid = reads.pages.filter(~F.col("valid")).select(
         "run_id", "page_no", F.lit(0).alias("pos"), F.lit(None).cast("string").alias("record")
@@ -168,7 +181,7 @@ def short_page_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offset_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pg.offset_modes(Reads.load(spark, tables_dir).pairs)
+    return pg.offset_modes(Reads.load(spark, tables_dir, last_page=2).pairs)
 
 
 def empty_page_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,8 +189,8 @@ def empty_page_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pagination_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reads = Reads.load(spark, tables_dir)
-    return pg.pagination_statuses(reads.pairs, reads.stats)
+    reads = Reads.load(spark, tables_dir, last_page=2)
+    return pg.pagination_statuses(reads.pairs, reads.pages, sp.paging_flags(reads.catalog))
 
 
 def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,11 +266,6 @@ def download_manifests(reads: Reads) -> DataFrame:
     )
 
 
-def download_base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifests of the download job (see :func:`claro.plans.download.save_bases` for the bases themselves)."""
-    return download_manifests(Reads.load(spark, tables_dir))
-
-
 # --- catalogue documentation and sampling -----------------------------------------------------------------------------
 
 
@@ -269,15 +277,14 @@ def write_variables_document(variables: DataFrame, path: str) -> None:
     (
         variables.repartition(1)
         .sortWithinPartitions("dataset_id")
-        .write.mode("overwrite")
-        .option("ignoreNullFields", "false")
+        .write.option("ignoreNullFields", "false")
         .json(path)
     )
 
 
 def sample_variables(spark: SparkSession, tables_dir: str, sample: int = 5) -> DataFrame:
     """Per read: variables of the first ``sample`` records of page 1 in first-seen order, with a first example."""
-    reads = Reads.load(spark, tables_dir)
+    reads = Reads.load(spark, tables_dir, last_page=1)
     first = reads.records.filter((F.col("page_no") == 1) & (F.col("pos") <= sample))
     leaves = rc.explode_leaves(first, ["run_id", "page_no", "pos"])
     order = rc.column_order(leaves, order=("pos",))
@@ -291,14 +298,17 @@ def sample_variables(spark: SparkSession, tables_dir: str, sample: int = 5) -> D
     )
 
 
-def variables_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per catalogue dataset: variables of the first record of its first read, and that read's paging status."""
-    reads = Reads.load(spark, tables_dir)
+def variables_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per catalogue dataset: variables of the first record of its first read, and that read's paging status.
+
+    The document of all datasets is written as ``variaveis`` in ``out_dir``, or in a new folder of this run.
+    """
+    reads = Reads.load(spark, tables_dir, last_page=2)
     first_run = reads.api_pages.groupBy(F.col("base").alias("dataset_id")).agg(F.min("run_id").alias("run_id"))
     page1 = reads.pages.filter(F.col("page_no") == 1).select("run_id", F.col("valid").alias("_valid"))
     rec1 = reads.records.filter((F.col("page_no") == 1) & (F.col("pos") == 1)).select("run_id", "record")
     names = rec1.select("run_id", F.transform(rc.record_leaves(F.col("record")), lambda l: l["name"]).alias("_vars"))
-    status = pg.pagination_statuses(reads.pairs, reads.stats).select("run_id", "status")
+    status = pg.pagination_statuses(reads.pairs, reads.pages, sp.paging_flags(reads.catalog)).select("run_id", "status")
     joined = (
         reads.catalog.select("dataset_id")
         .join(first_run, "dataset_id", "left")
@@ -311,12 +321,14 @@ def variables_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(~F.coalesce(F.col("_valid"), F.lit(False)), F.lit("corpo invalido"))
     )
     fine = erro.isNull()
-    return joined.select(
+    variables = joined.select(
         "dataset_id",
         F.when(fine, F.coalesce(F.col("_vars"), F.array().cast("array<string>"))).alias("variaveis"),
         F.when(fine, F.col("status")).alias("paginacao"),
         erro.alias("erro"),
     )
+    write_variables_document(variables, f"{job_folder(spark, 'variables_catalog', out_dir)}/variaveis")
+    return variables
 
 
 # --- live query -----------------------------------------------------------------------------------------------------
@@ -357,9 +369,13 @@ def _lenient_is(value: Column, wanted: str) -> Column:
     return F.lower(trim_ws(F.coalesce(value, F.lit("None")))) == wanted.strip(WHITESPACE).lower()
 
 
-def limit_before_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dengue reads: first 1000 kept records per read, then the lenient filter classi_fin = '10'."""
-    reads = Reads.load(spark, tables_dir)
+def limit_before_filter(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dengue reads: first 1000 kept records per read, then the lenient filter classi_fin = '10'.
+
+    Notices of the reads with more records than that are written beside.
+    """
+    reads = Reads.load(spark, tables_dir, DENGUE_READS)
+    save_parts(spark, "limit_before_filter", out_dir, notices=cap_notices(reads, DENGUE_READS))
     capped = capped_records(reads, DENGUE_READS)
     return capped.filter(_lenient_is(_top_value(F.col("record"), "classi_fin"), "10")).select("run_id", "page_no", "pos")
 
@@ -404,8 +420,8 @@ def live_query(reads: Reads, base: str, filters: dict, group: str, detail_column
     detail = rows.select(
         "run_id", "page_no", "pos", *[F.try_element_at("_leaf", F.lit(c)).alias(c) for c in detail_columns]
     )
-    kept_records = reads.kept.filter(F.col("base") == base).agg(F.count(F.lit(1))).scalar()
-    detail = detail.filter(kept_records <= DETAIL_CEILING)
+    answered = groups.agg(F.coalesce(F.sum("registros"), F.lit(0))).scalar()
+    detail = detail.filter(answered <= DETAIL_CEILING)
     return LiveAnswer(body.unionByName(total), detail, live_notices(reads, base, cap, detail_columns))
 
 
@@ -433,22 +449,26 @@ def live_notices(reads: Reads, base: str, cap: int, detail_columns: list[str]) -
     return cap_notices(reads, base, cap).unionByName(gaps).unionByName(stops).unionByName(repeats).unionByName(absent)
 
 
-def live_dengue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dengue reads: confirmed-class records per notifying municipality, first-appearance order, per read."""
+def live_dengue_query(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dengue reads: confirmed-class records per notifying municipality, first-appearance order, per read.
+
+    The answer's detail rows and notices are written beside.
+    """
     answer = live_query(
-        Reads.load(spark, tables_dir), DENGUE_READS, {"classi_fin": ["10"]}, "id_municip", ["dt_notific", "id_municip", "cs_sexo"]
+        Reads.load(spark, tables_dir, DENGUE_READS), DENGUE_READS, {"classi_fin": ["10"]}, "id_municip", ["dt_notific", "id_municip", "cs_sexo"]
     )
+    save_parts(spark, "live_query", out_dir, detail=answer.detail, notices=answer.notices)
     return answer.summary
 
 
 def _live_number(kind: Column, value: Column) -> Column:
     """A leaf as a number: JSON numbers as they are, strings read with :func:`num`, anything else skipped."""
-    return F.when(kind.isin(rc.NUMBER_KINDS), value.try_cast("double")).when(kind == "STRING", num(value))
+    return F.when(kind == "number", value.try_cast("double")).when(kind == "string", num(value))
 
 
 def _live_reject(kind: Column, value: Column) -> Column:
     filled = value.isNotNull() & (value != "")
-    return filled & (kind != "VOID") & _live_number(kind, value).isNull()
+    return filled & (kind != "null") & _live_number(kind, value).isNull()
 
 
 def group_sum_live(reads: Reads, base: str, group: str, sums: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -509,9 +529,13 @@ def group_sum_live(reads: Reads, base: str, group: str, sums: list[str]) -> tupl
     return body.unionByName(total), rejected.unionByName(absent)
 
 
-def group_sum_live_production(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outpatient production reads: quantity and amount per complexity level, per read."""
-    summary, _notices = group_sum_live(
-        Reads.load(spark, tables_dir), PRODUCTION_READS, "ds_complex", ["qt_procedimento", "nu_valor_procedimento"]
+def group_sum_live_production(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outpatient production reads: quantity and amount per complexity level, per read.
+
+    Notices of cells that are no numbers and of absent columns are written beside.
+    """
+    summary, notices = group_sum_live(
+        Reads.load(spark, tables_dir, PRODUCTION_READS), PRODUCTION_READS, "ds_complex", ["qt_procedimento", "nu_valor_procedimento"]
     )
+    save_parts(spark, "group_sum_live", out_dir, notices=notices)
     return summary

@@ -3,7 +3,7 @@
 A *read* (``run_id``) fetched pages 1, 2, ... of one dataset (``base``); every attempt was landed with its status and
 body. Only the successful (HTTP 200) response of a page counts, and rows landed twice count once.
 
-Bodies follow one of several envelopes. :func:`page_records` applies the envelope rules in order:
+Bodies follow one of several envelopes; the first rule that applies gives the records:
 
 1. a JSON list gives its items;
 2. an object whose list key (from the dataset catalogue) holds a list gives that list;
@@ -12,22 +12,30 @@ Bodies follow one of several envelopes. :func:`page_records` applies the envelop
 5. JSON ``null`` gives nothing; a scalar ``x`` gives ``{"valor": x}``;
 6. a list item that is not an object becomes ``{"valor": item}``.
 
-A body that is not valid JSON is *invalid*: it gives no records and is reported. Records keep their text as
-written (key order matters for column order later); their identity is a fingerprint of the canonical JSON value.
-
-Everything is expressed with Spark's JSON functions (``try_parse_json`` for strict validity, ``from_json`` to string
-maps and arrays for raw, order-preserving text, variants for JSON types), so parsing runs in the JVM.
+A body that is not valid JSON is *invalid*: it gives no records and is reported. Records keep their key order, which
+decides column order later; their fingerprint is equal exactly when they are equal as JSON values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claro.functions.json_values import page_records_udf
 from claro.sources.tables import spread
 
 OK = 200
-JSON_SPACE = " \t\r\n"
+
+
+def paging_flags(catalog: DataFrame) -> DataFrame:
+    """Per dataset (``base``): its list key and which paging parameters it has."""
+    return catalog.select(
+        F.col("dataset_id").alias("base"),
+        "chave_lista",
+        F.col("param_limite").isNotNull().alias("_has_limit"),
+        F.col("param_deslocamento").isNotNull().alias("_has_offset"),
+        F.lit(True).alias("_catalogued"),
+    )
 
 
 def successful_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -38,13 +46,7 @@ def successful_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     successful attempt, with map-side partial aggregation so a page landed many times does not make a hot task. The
     catalogue has one row per API dataset (a fixed, schema-sized table) and is broadcast.
     """
-    keys = catalog.select(
-        F.col("dataset_id").alias("base"),
-        "chave_lista",
-        F.col("param_limite").isNotNull().alias("_has_limit"),
-        F.col("param_deslocamento").isNotNull().alias("_has_offset"),
-        F.lit(True).alias("_catalogued"),
-    )
+    keys = paging_flags(catalog)
     ok = spread(pages.filter(F.col("http_status") == OK)).join(F.broadcast(keys), "base", "left")
     parsed = with_records(ok).drop("body")
     value_cols = [c for c in parsed.columns if c not in ("run_id", "page_no")]
@@ -52,92 +54,14 @@ def successful_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     return latest.select("run_id", "page_no", "p.*")
 
 
-def _wrap_value(value_json: Column) -> Column:
-    return F.concat(F.lit('{"valor":'), value_json, F.lit("}"))
-
-
-def _member_path(key: Column) -> Column:
-    """Variant path of a top-level member named ``key`` (null when the name holds both quote characters)."""
-    return F.when(~key.contains("'"), F.concat(F.lit("$['"), key, F.lit("']"))).when(
-        ~key.contains('"'), F.concat(F.lit('$["'), key, F.lit('"]'))
-    )
-
-
-def _list_records(raw_list: Column, items: Column) -> Column:
-    """``(record, canon)`` of each item of a JSON list: objects keep their text as written, other items become
-    ``{"valor": item}``; ``canon`` is the canonical JSON (sorted keys, numbers by value).
-
-    ``items`` are the typed items (variants) and ``raw_list`` the list's text; each item is serialized once, outside
-    the per-item lambda, and reused for the object test and the canonical form.
-    """
-    zipped = F.arrays_zip(
-        F.from_json(raw_list, "array<string>").alias("raw"), F.transform(items, lambda v: F.to_json(v)).alias("canon")
-    )
-
-    def record(z: Column) -> Column:
-        is_object = F.substring(z["canon"], 1, 1) == "{"
-        wrapped = _wrap_value(z["canon"])
-        return F.struct(
-            F.when(is_object, z["raw"]).otherwise(wrapped).alias("record"),
-            F.when(is_object, z["canon"]).otherwise(wrapped).alias("canon"),
-        )
-
-    return F.transform(zipped, record)
-
-
-def page_records(body: Column, list_key: Column) -> tuple[Column, Column]:
-    """``(valid, records)`` of a page body: validity and the array of ``(record, canon)`` (see module doc).
-
-    The body is parsed once into a variant (strict validity, JSON types, canonical forms); an object body is also read
-    as a string map for the raw, order-preserving text of its list. Which member holds the records is decided on the
-    variant, so a string that merely looks like a list is never taken for one.
-    """
-    parsed = F.try_parse_json(body)
-    valid = parsed.isNotNull()
-    first = F.substring(F.btrim(body, F.lit(JSON_SPACE)), 1, 1)
-    members = F.from_json(body, "map<string,string>")
-    keyed = F.try_variant_get(parsed, _member_path(list_key), "array<variant>")
-    only_key = F.when(F.size(members) == 1, F.try_element_at(F.map_keys(members), F.lit(1)))
-    only = F.try_variant_get(parsed, _member_path(only_key), "array<variant>")
-    key = F.when(keyed.isNotNull(), list_key).when(only.isNotNull(), only_key)
-    object_records = F.when(
-        key.isNotNull(), _list_records(F.try_element_at(members, key), F.coalesce(keyed, only))
-    ).otherwise(F.array(F.struct(F.btrim(body, F.lit(JSON_SPACE)).alias("record"), F.to_json(parsed).alias("canon"))))
-    scalar = _wrap_value(F.to_json(parsed))
-    records = (
-        F.when(~valid, F.lit(None))
-        .when(first == "[", _list_records(body, F.try_variant_get(parsed, "$", "array<variant>")))
-        .when(first == "{", object_records)
-        .when(first == "n", F.array().cast("array<struct<record:string,canon:string>>"))
-        .otherwise(F.array(F.struct(scalar.alias("record"), scalar.alias("canon"))))
-    )
-    return valid, records
-
-
-def fingerprint(record: Column) -> Column:
-    """Identity of a JSON record: SHA-256 of its canonical form (keys sorted at every level, ``1.0`` equal to ``1``).
-
-    Variant ``to_json`` writes objects with sorted keys and numbers by value, so records equal as JSON values share the
-    fingerprint wherever they are. A text that is not valid JSON falls back to its own text.
-    """
-    canonical = F.coalesce(F.to_json(F.try_parse_json(record)), F.concat(F.lit("\u0000"), record))
-    return F.sha2(canonical, 256)
-
-
-def canonical_fingerprint(canon: Column) -> Column:
-    """Fingerprint of a record from its already canonical JSON text."""
-    return F.sha2(canon, 256)
-
-
 def with_records(pages: DataFrame) -> DataFrame:
     """Add ``valid``, ``records`` (record texts, null when invalid), ``fps`` (their fingerprints) and ``n``."""
-    valid, records = page_records(F.col("body"), F.col("chave_lista"))
     return (
-        pages.withColumn("valid", valid)
-        .withColumn("_recs", records)
-        .withColumn("records", F.transform("_recs", lambda r: r["record"]))
-        .withColumn("fps", F.transform("_recs", lambda r: canonical_fingerprint(r["canon"])))
-        .withColumn("n", F.coalesce(F.size("records"), F.lit(0)).cast("int"))
+        pages.withColumn("_recs", page_records_udf()("body", "chave_lista"))
+        .withColumn("valid", F.col("_recs").isNotNull())
+        .withColumn("records", F.col("_recs.record"))
+        .withColumn("fps", F.col("_recs.fp"))
+        .withColumn("n", F.coalesce(F.size("_recs"), F.lit(0)).cast("int"))
         .drop("_recs")
     )
 

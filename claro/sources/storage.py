@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,30 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
 
 
+def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """Where a job's files go: ``out_dir``, or a new folder of this run inside the shared checkpoint folder."""
+    return (out_dir or f"{require_checkpoint_dir(spark).rstrip('/')}/jobs/{job}/{uuid.uuid4().hex}").rstrip("/")
+
+
+def save_parts(spark: SparkSession, job: str, out_dir: str | None = None, **parts: DataFrame) -> str:
+    """Write what a job gives beside its result (notices, detail rows) as Parquet tables; returns their folder."""
+    folder = job_folder(spark, job, out_dir)
+    for name, part in parts.items():
+        part.write.parquet(f"{folder}/{name}")
+    return folder
+
+
+def publish_folder(spark: SparkSession, pending: str, folder: str) -> None:
+    """Give a finished folder its final name in one rename, so that readers see all of it or nothing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    source, target = path(pending), path(folder)
+    files = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        raise FileExistsError(folder)
+    if not files.rename(source, target):
+        raise OSError(f"cannot rename {pending} to {folder}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for a job that reads it in several branches.
 

@@ -17,16 +17,9 @@ def _reject_constant(name):
 
 
 def parse(body):
-    """(valid, value) of a body: strict JSON (no NaN/Infinity literals, no duplicate keys)."""
-
-    def no_duplicates(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-
+    """(valid, value) of a body: JSON without NaN and Infinity; of repeated keys the last value counts."""
     try:
-        return True, json.loads(body, parse_constant=_reject_constant, object_pairs_hook=no_duplicates)
+        return True, json.loads(body, parse_constant=_reject_constant)
     except (ValueError, TypeError):
         return False, None
 

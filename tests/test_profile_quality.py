@@ -61,9 +61,9 @@ def test_profile_of_an_empty_base_has_every_column(spark, small):
     assert all(r.distintos == 0 and r.nulos == 0 and r.numerica is False and r.exemplo is None for r in rows)
 
 
-def _py_violation(value, rule):
+def _py_violations(value, rule):
     if value is None or value == "":
-        return "obrigatorio" if rule["obrigatorio"] else None
+        return ["obrigatorio"] if rule["obrigatorio"] else []
     v = value.strip(WS)
     tipo = rule["tipo"]
     number = None
@@ -71,13 +71,13 @@ def _py_violation(value, rule):
         try:
             converted = int(v)
         except ValueError:
-            return "tipo"
+            return ["tipo"]
         number, text = converted, str(converted)
     elif tipo == "number":
         try:
             converted = float(v)
         except ValueError:
-            return "tipo"
+            return ["tipo"]
         number, text = converted, str(converted)
     elif tipo == "boolean":
         low = v.lower()
@@ -86,17 +86,18 @@ def _py_violation(value, rule):
         elif low in {"false", "0", "nao", "não", "n"}:
             text = "false"
         else:
-            return "tipo"
+            return ["tipo"]
     else:
         text = v
+    failed = []
     if rule["valores"] is not None and text not in list(rule["valores"]):
-        return "valores"
+        failed.append("valores")
     if number is not None and not (isinstance(number, float) and math.isnan(number)):
         if rule["minimo"] is not None and not math.isnan(rule["minimo"]) and number < rule["minimo"]:
-            return "minimo"
+            failed.append("minimo")
         if rule["maximo"] is not None and not math.isnan(rule["maximo"]) and number > rule["maximo"]:
-            return "maximo"
-    return None
+            failed.append("maximo")
+    return failed
 
 
 def _text_values(tables, base, column):
@@ -114,8 +115,7 @@ def test_validate_values_matches_python_rules(spark, request, which, scratch_dir
     want = {}
     for (base, column), rule in unique.items():
         for value in _text_values(tables, base, column):
-            v = _py_violation(value, rule)
-            if v is not None:
+            for v in _py_violations(value, rule):
                 want[(base, column, v)] = want.get((base, column, v), 0) + 1
     out = f"{scratch_dir}/quarantine-{which}"
     got = {(r.base, r.coluna, r.regra): r.violacoes for r in quality.validate_values(spark, tables, out).collect()}
@@ -141,26 +141,26 @@ def test_quality_sheet(spark, odd):
             assert r.numerica == numeric
             assert r.rejeitados == (sum(py_reject(v) for v in values) if numeric else 0)
             rule = unique.get((base, c))
-            assert r.violacoes == (sum(_py_violation(v, rule) is not None for v in values) if rule else 0)
+            assert r.violacoes == (sum(len(_py_violations(v, rule)) for v in values) if rule else 0)
 
 
 def test_rule_checks_on_made_up_values(spark):
     rule = q.Rule("b", "c", "integer", ("5", "10"), 1.0, 100.0, True)
-    cases = {None: "obrigatorio", "": "obrigatorio", " ": "tipo", "abc": "tipo", "007": "valores", "+10": None,
-             "1_0": None, "5": None, "10.0": "tipo"}
+    cases = {None: "obrigatorio", "": "obrigatorio", " ": "tipo", "abc": "tipo", "007": "valores", "0": "valores minimo",
+             "101": "valores maximo", "+10": "", "1_0": "", "5": "", "10.0": "tipo"}
     df = spark.createDataFrame([(k,) for k in cases], "c string")
-    got = {r.c: r.v for r in df.select("c", q.violation(df["c"], rule).alias("v")).collect()}
-    assert got == cases
+    got = {r.c: r.v for r in df.select("c", q.failing_checks(df["c"], rule).alias("v")).collect()}
+    assert got == {k: v.split() for k, v in cases.items()}
     rule = q.Rule("b", "c", "number", None, 0.0, 10.0, False)
-    cases = {None: None, "nan": None, "inf": "maximo", "-1": "minimo", "1e1": None, "1,5": "tipo", " 2.5 ": None}
+    cases = {None: "", "nan": "", "inf": "maximo", "-1": "minimo", "1e1": "", "1,5": "tipo", " 2.5 ": ""}
     df = spark.createDataFrame([(k,) for k in cases], "c string")
-    got = {r.c: r.v for r in df.select("c", q.violation(df["c"], rule).alias("v")).collect()}
-    assert got == cases
+    got = {r.c: r.v for r in df.select("c", q.failing_checks(df["c"], rule).alias("v")).collect()}
+    assert got == {k: v.split() for k, v in cases.items()}
     rule = q.Rule("b", "c", "boolean", None, None, None, False)
-    cases = {"Sim": None, "não": None, "N": None, "talvez": "tipo", "TRUE": None}
+    cases = {"Sim": "", "não": "", "N": "", "talvez": "tipo", "TRUE": ""}
     df = spark.createDataFrame([(k,) for k in cases], "c string")
-    got = {r.c: r.v for r in df.select("c", q.violation(df["c"], rule).alias("v")).collect()}
-    assert got == cases
+    got = {r.c: r.v for r in df.select("c", q.failing_checks(df["c"], rule).alias("v")).collect()}
+    assert got == {k: v.split() for k, v in cases.items()}
 
 
 def test_pandas_is_available():

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
 from claro.plans import reads as rd
+from claro.plans.download import download_base
 from tests.brute_reads import BruteReads, canonical, leaves
 
 
@@ -119,15 +121,12 @@ def test_flatten_records_values(case):
             for name, value in leaves(rec):
                 want[(run, page_no, pos, name)] = value
     assert got.keys() == want.keys()
-    differing = [k for k in want if got[k] != want[k]]
-    # Numbers are written by the JSON parser; they must still be equal as numbers.
-    for k in differing:
-        assert float(got[k]) == float(want[k]), (k, got[k], want[k])
+    assert got == want
 
 
 def test_download_manifest(case):
     spark, tables, brute = case
-    got = {r.run_id: r for r in rd.download_base(spark, tables).collect()}
+    got = {r.run_id: r for r in download_base(spark, tables).collect()}
     for run in brute.runs:
         kept, stop, reason = brute.walk(run)
         m = got[run]
@@ -145,3 +144,22 @@ def test_download_manifest(case):
         if offsets and (stop > 2 or (stop == 2 and reason == "repeat")):
             repeats -= overlap
         assert m.repeats == max(repeats, 0)
+
+
+def test_downloaded_bases_hold_the_kept_records(spark, odd, scratch_dir):
+    brute = BruteReads(odd)
+    out = f"{scratch_dir}/downloaded"
+    download_base(spark, odd, out)
+    for run in list(brute.runs)[:6]:
+        kept, _, _ = brute.walk(run)
+        folder = f"{out}/bases/run_id={run}"
+        assert os.path.isdir(folder) == bool(kept)
+        if kept:
+            names = brute.repair(brute.columns(run))
+            want = [tuple(dict(leaves(rec)).get(c) for c in brute.columns(run)) for _, _, rec in kept]
+            base = spark.read.parquet(folder)
+            assert base.columns == names
+            assert sorted(map(repr, map(tuple, base.collect()))) == sorted(map(repr, want))
+    assert spark.read.parquet(f"{out}/notices").count() > 0
+    with pytest.raises(FileExistsError):
+        download_base(spark, odd, out)
