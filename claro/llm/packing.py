@@ -1,10 +1,11 @@
 """Packing of tokenized documents into training sequences of a fixed length.
 
-Documents are tokenized where they are read, and packed there in blocks of some thousand pieces. Within a block pieces go
-best-fit into bins, the largest first. A local search then moves tokens from the emptiest bins into fuller ones: it moves a
-piece, exchanges one for one, two for one or one for two, whichever fills the other bin most. Each exchange raises the sum
-of squared fills, so bins run empty. The emptiest bins left in each block are packed once more, together with those of
-other blocks. Only lengths and checksums are ever shuffled, never tokens.
+Documents are tokenized where they are read and cut into pieces. How pieces fill sequences depends on their lengths alone,
+so the whole table is packed at once from the number of pieces of each length: best-fit, the largest first, many equal bins
+in one step. A local search then moves tokens from the emptiest bins into fuller ones: it moves a piece, exchanges one for
+one, two for one or one for two, whichever fills the other bin most. Each exchange raises the sum of squared fills, so bins
+run empty. The n-th piece of a length takes the n-th place for that length. The result doesn't depend on the order or the
+partitions of the table, and only lengths and checksums are ever shuffled, never tokens.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -20,7 +22,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,12 +30,10 @@ from claro.llm.pieces import read_vocabulary
 from claro.sources.storage import require_checkpoint_dir
 
 CAPACITY, END = 4096, 1
-BLOCK = 2048  # pieces packed together where they are read
-LEFT = 8  # emptiest bins of a block that are packed again
-TOGETHER = 16  # input partitions whose emptiest bins meet
+ROWS = 2048  # pieces handed on together where they are read
 WORDS_KEPT = 1_200_000
 WORD = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+(?=[.,!?*#$%&|;:])|[^ \t\n\r\x0b\x0c]+")
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds(dict):
@@ -109,17 +109,19 @@ def exchange(lengths: np.ndarray, where: np.ndarray, fills: np.ndarray, emptiest
     return found
 
 
-def pack(lengths: np.ndarray, capacity: int = CAPACITY, tries: int = 100, start: np.ndarray | None = None) -> np.ndarray:
-    """Bin of each piece. The search ends when no fewer bins can hold the pieces, no exchange helps, or after ``tries``.
+def search(
+    lengths: np.ndarray, where: np.ndarray, times: np.ndarray, capacity: int, tries: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces, the bin of each and how many equal bins each bin stands for, after exchanges.
 
-    It begins with the bins in ``start``, or else with a best-fit packing.
+    The search ends when no fewer bins can hold the pieces, no exchange helps, or after ``tries``.
     """
-    where = best_fit(lengths, capacity) if start is None else start.copy()
-    fills = np.bincount(where, lengths).astype(np.int64)
-    least = -(-int(lengths.sum()) // capacity)
+    fills = np.bincount(where, lengths, len(times)).astype(np.int64)
+    least = -(-int(fills @ times) // capacity)
     stuck: set[tuple[int, ...]] = set()
-    for emptiest in np.argsort(fills, kind="stable").tolist():
-        while (fills > 0).sum() > least and 0 < fills[emptiest] < capacity and tries > 0:
+    queue = np.argsort(fills, kind="stable").tolist()
+    for emptiest in queue:
+        while times[fills > 0].sum() > least and 0 < fills[emptiest] < capacity and tries > 0:
             content = tuple(np.sort(lengths[where == emptiest]).tolist())
             if content in stuck:  # a bin of the same sizes has found no exchange
                 break
@@ -127,18 +129,71 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY, tries: int = 100, start:
             steps = exchange(lengths, where, fills, emptiest, capacity)
             if not steps:
                 stuck.add(content)
+                break
+            both = [emptiest, steps[0][1]]
+            many = times[both].min()
+            for at in both:
+                if times[at] > many:  # the other equal bins stay as they are
+                    rest = lengths[where == at]
+                    queue.append(len(times))
+                    lengths, where = np.append(lengths, rest), np.append(where, np.full(len(rest), len(times)))
+                    fills, times = np.append(fills, fills[at]), np.append(times, times[at] - many)
+                    times[at] = many
             for piece, target in steps:
                 fills[where[piece]] -= lengths[piece]
                 fills[target] += lengths[piece]
                 where[piece] = target
-    return where
+    return lengths, where, times
 
 
-def placed(pieces: pd.DataFrame, first_id: int, capacity: int) -> pd.DataFrame:
-    """Pieces with their sequence, numbered from first_id, and their gapless offset in it."""
-    where = pack(pieces["length"].to_numpy(np.int64), capacity)
-    pieces = pieces.assign(sequence_id=first_id + where).sort_values("sequence_id", kind="stable")
-    return pieces.assign(offset=pieces.groupby("sequence_id")["length"].cumsum() - pieces["length"])
+def pack(lengths: np.ndarray, capacity: int = CAPACITY, tries: int = 100, start: np.ndarray | None = None) -> np.ndarray:
+    """Bin of each piece, by a search that begins with the bins in ``start``, or else with a best-fit packing."""
+    where = best_fit(lengths, capacity) if start is None else start.copy()
+    return search(lengths, where, np.ones(where.max(initial=-1) + 1, np.int64), capacity, tries)[1]
+
+
+def best_fit_counts(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[tuple[int, int], ...], int]]:
+    """``best_fit`` of so many pieces of each length, as (free room, ((length, pieces), ...), number of such bins)."""
+    bins: list[tuple[int, tuple[tuple[int, int], ...], int]] = []
+    for n in sorted(counts, reverse=True):
+        left = counts[n]
+        while left:
+            at = bisect_left(bins, (n,))
+            room, content, equal = bins.pop(at) if at < len(bins) else (capacity, (), -(-left // (capacity // n)))
+            each = min(room // n, left)
+            taken = min(equal, left // each)
+            left -= taken * each
+            insort(bins, (room - each * n, (*content, (n, each)), taken))
+            if equal > taken:
+                insort(bins, (room, content, equal - taken))
+    return bins
+
+
+def places(counts: dict[int, int], capacity: int, tries: int = 100) -> np.ndarray:
+    """Where the pieces of each length go, as rows (length, first, sequence, each, offset) in order.
+
+    From the piece numbered ``first`` of its length on, ``each`` pieces go into every sequence from ``sequence`` on, one behind
+    the other from ``offset`` on.
+    """
+    bins = best_fit_counts(counts, capacity)
+    if sum(b[2] for b in bins) > -(-sum(n * c for n, c in counts.items()) // capacity):
+        # Equal bins stand in two places, so that they can also exchange pieces with each other.
+        halves = [(content, n) for _, content, equal in bins for n in (equal // 2, equal - equal // 2) if n]
+        sizes = [np.repeat(*np.array(content).T) for content, _ in halves]
+        where = np.repeat(np.arange(len(halves)), [len(x) for x in sizes])
+        lengths, where, times = search(np.concatenate(sizes), where, np.array([n for _, n in halves]), capacity, tries)
+        order = np.argsort(where, kind="stable")
+        held = np.split(lengths[order], np.searchsorted(where[order], np.arange(1, len(times))))
+        bins = [(0, tuple(Counter(x.tolist()).items()), int(n)) for x, n in zip(held, times, strict=True) if len(x)]
+    rows, met, sequence = [], Counter(), 0
+    for _, content, equal in bins:
+        offset = 0
+        for n, each in content:
+            rows.append((n, met[n], sequence, each, offset))
+            met[n] += equal * each
+            offset += n * each
+        sequence += equal
+    return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
 def packed(documents: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) -> DataFrame:
@@ -149,35 +204,39 @@ def packed(documents: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) ->
     """
 
     def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, rows = word_ids(vocabulary), []
-        partition, block = TaskContext.get().partitionId(), 0
-
-        def block_of(rows: list[tuple]) -> pd.DataFrame:
-            done = placed(pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]), (partition << 32) + (block << 16), capacity)
-            fill = done.groupby("sequence_id")["length"].sum()
-            again = fill[fill < capacity].nsmallest(LEFT).index
-            return done.assign(together=np.where(done["sequence_id"].isin(again), partition // TOGETHER, -1))
-
+        words, rows, met = word_ids(vocabulary), [], Counter()
+        part = TaskContext.get().partitionId()
+        columns = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = words.encode(text or "")
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, k, at // 4, len(piece) // 4, crc32(piece)))
-                while len(rows) >= BLOCK:
-                    yield block_of(rows[:BLOCK])
-                    rows, block = rows[BLOCK:], block + 1
-        if rows:
-            yield block_of(rows)
-
-    def repacked(key: tuple[int], pieces: pd.DataFrame) -> pd.DataFrame:
-        return placed(pieces.drop(columns=["together"]), (1 << 62) + (key[0] << 32), capacity)
+                    n = len(piece) // 4
+                    rows.append((doc_id, k, at // 4, n, crc32(piece), part, met[n]))
+                    met[n] += 1
+                if len(rows) >= ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
     require_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    first = texts.mapInPandas(tokenized, PIECES + ", together long").checkpoint()  # some 50 bytes for each piece
-    again = first.where("together >= 0").groupBy("together").applyInPandas(repacked, PIECES)
-    return first.where("together < 0").drop("together").unionByName(again)
+    pieces = texts.mapInPandas(tokenized, PIECES + ", part int, nth long").checkpoint()  # some 50 bytes for each piece
+    parts = pieces.groupBy("length", "part").count()
+    plan = places({r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("count").alias("n")).collect()}, capacity)
+    starts = plan[:, 0] << 40 | plan[:, 1]
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        row = plan[np.searchsorted(starts, length.to_numpy() << 40 | number.to_numpy(), "right") - 1]
+        bins, behind = np.divmod(number.to_numpy() - row[:, 1], row[:, 3])
+        return pd.DataFrame({"sequence_id": row[:, 2] + bins, "offset": row[:, 4] + behind * length.to_numpy()})
+
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    numbered = pieces.join(before, ["length", "part"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
+    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
 
 
 def packed_documents(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
