@@ -2,8 +2,9 @@
 
 Pages of one site share their frame: menus, notices, footers. Each page is cut into lines of text, one for each block, and
 paired with the page of its host whose path is nearest. Lines in their longest common subsequence are the frame and go. Two
-pages may also hold the same article, so lines inside an element that is marked as the article are never taken for frame,
-and lines inside an element that is marked as a menu, advert, form or the like never for text, shared or not.
+pages may also hold the same article, so lines inside an article element are never taken for frame, and lines inside a
+menu, form or the like never for text, shared or not. Names of classes prove nothing: inside an article, those that speak of
+adverts, comments and the like only let the comparison decide.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ BLOCKS = set(
     "h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Elements, and words in classes, ids and roles, that mark what isn't the article.
+#: Elements that aren't the article, and words in classes, ids and roles that say so of what may be part of it.
 FRAMES = set("aside button dialog footer form head header menu nav select".split())
 FRAME_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
@@ -39,17 +40,19 @@ FRAME_WORDS = set(
     "sidebar social sponsored subscribe widget".split()
 )
 ARTICLES = {"article", "main"}
-OPEN, ARTICLE, FRAME = 0, 1, 2
+OPEN, ARTICLE, FRAME, DOUBTFUL = range(4)
 
 
 def role(tag: str, rest: str, within: int) -> int:
     """What an element's text is, from its tag, its names and what it stands in."""
-    if within == FRAME:
+    if within == FRAME or tag in FRAMES:
         return FRAME
-    words = {w for found in NAMED.findall(rest) for w in re.split(r"[^a-z]+", "".join(found).lower())} if "=" in rest else set()
-    if tag in ARTICLES or words & ARTICLES:
+    if tag in ARTICLES:
         return ARTICLE
-    return FRAME if tag not in ("html", "body") and (tag in FRAMES or words & FRAME_WORDS) else within
+    if within == ARTICLE and "=" in rest:
+        words = {w for found in NAMED.findall(rest) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+        return DOUBTFUL if words & FRAME_WORDS else ARTICLE
+    return within
 
 
 def lines(page: str) -> list[tuple[int, str]]:
@@ -125,12 +128,12 @@ def common(one: list[str], two: list[str]) -> set[int]:
 
 def main_text(page: list[tuple[int, str]], near: list[tuple[int, str]] | None) -> str:
     """The text of a page given as lines, beside its nearest page if it has one."""
-    kept = [x for r, x in page if r == ARTICLE]
-    if kept:
-        return "\n".join(kept)
-    own = [x for r, x in page if r == OPEN]
-    frame = common(own, [x for r, x in near if r != ARTICLE]) if near else set()
-    return "\n".join(x for i, x in enumerate(own) if i not in frame)
+    roles = {r for r, _ in page}
+    own = [(r, x) for r, x in page if r in ((ARTICLE, DOUBTFUL) if roles & {ARTICLE, DOUBTFUL} else (OPEN,))]
+    asked = [i for i, (r, _) in enumerate(own) if r == OPEN or r == DOUBTFUL and ARTICLE in roles]
+    shared = common([own[i][1] for i in asked], [x for r, x in near if r != ARTICLE]) if near else set()
+    frame = {asked[i] for i in shared}
+    return "\n".join(x for i, (_, x) in enumerate(own) if i not in frame)
 
 
 def extracted(pages: DataFrame) -> DataFrame:
