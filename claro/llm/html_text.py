@@ -13,13 +13,18 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from hashlib import md5
 from os.path import commonprefix
+from uuid import uuid4
 
+import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claro.sources.storage import require_checkpoint_dir
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|(?P<text>[^<]+|<)",
@@ -41,6 +46,12 @@ FRAME_WORDS = set(
 )
 ARTICLES = {"article", "main"}
 OPEN, ARTICLE, FRAME, DOUBTFUL = range(4)
+#: Pages cut into lines, without those that no comparison needs; ``content`` is the same for copies.
+CUT = (
+    "page_id string, url string, host string, path string, row long, text string, "
+    "lines array<struct<role: int, line: string>>, content string"
+)
+COLUMNS = ["host", "path", "row", "content", "asks"]
 
 
 def role(tag: str, rest: str, within: int) -> int:
@@ -126,6 +137,12 @@ def common(one: list[str], two: list[str]) -> set[int]:
     return found
 
 
+def undecided(page: list[tuple[int, str]]) -> bool:
+    """Whether the text of a page depends on the page beside it."""
+    roles = {r for r, _ in page}
+    return DOUBTFUL in roles if ARTICLE in roles else OPEN in roles and DOUBTFUL not in roles
+
+
 def main_text(page: list[tuple[int, str]], near: list[tuple[int, str]] | None) -> str:
     """The text of a page given as lines, beside its nearest page if it has one."""
     roles = {r for r, _ in page}
@@ -136,40 +153,76 @@ def main_text(page: list[tuple[int, str]], near: list[tuple[int, str]] | None) -
     return "\n".join(x for i, (_, x) in enumerate(own) if i not in frame)
 
 
+def around(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the sorted pages the places of the nearest ones before and after it that aren't copies of it.
+
+    -1 and the number of pages stand for none.
+    """
+    content = rows["host"] + " " + rows["content"]
+    starts = np.flatnonzero(content.ne(content.shift()))
+    run = np.searchsorted(starts, np.arange(len(rows)), "right") - 1
+    return starts[run] - 1, np.append(starts, len(rows))[run + 1]
+
+
+def partners(pages: DataFrame) -> DataFrame:
+    """row and near: for each page without a text, the row of the page to compare it with.
+
+    That is the nearest page before or after it by host and path that isn't a copy, whichever path has the longer common
+    beginning. Pages without a host, and those of a host with one content only, have none.
+    """
+    order = ["host", "path", "url", "page_id", "row"]
+    light = pages.select(*order, "content", F.col("text").isNull().alias("asks"))
+    ranged = light.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame(columns=COLUMNS), *batches], ignore_index=True)
+        before, after = around(rows)
+        found = []
+        for i in np.flatnonzero(rows["asks"].to_numpy(bool)).tolist():
+            host, path = rows["host"][i], rows["path"][i]
+            same = [j for j in (before[i], after[i]) if 0 <= j < len(rows) and host and rows["host"][j] == host]
+            if same:
+                found.append((rows["row"][i], rows["row"][max(same, key=lambda j: len(commonprefix([rows["path"][j], path])))]))
+        yield pd.DataFrame(found, columns=["row", "near"])
+
+    return ranged.select(*COLUMNS).mapInPandas(compared, "row long, near long")
+
+
 def extracted(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every page; a null or empty page, or one without text, has an empty text.
 
-    Pages are sorted by host and path over all partitions, so a large site is spread out. A page is compared with the one
-    before or after it in its partition, whichever path has the longer common beginning; pages without a host, and the only
-    page of a host, are compared with none.
+    Pages are cut into lines where they are read, and written to a new folder under the shared checkpoint folder. Most texts
+    are known then. Only pages with lines that a comparison must decide are joined with their partners.
     """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            texts, rest, contents = [], [], []
+            for page in batch.pop("html"):
+                found = lines(page or "")
+                known = not undecided(found)
+                texts.append(main_text(found, None) if known else None)
+                rest.append([{"role": r, "line": x} for r, x in found if not known or r != ARTICLE])
+                contents.append(md5("\n".join(x for r, x in found if r != FRAME).encode("utf-8", "replace")).hexdigest())
+            yield batch.assign(row=range(row, row + len(batch)), text=texts, lines=rest, content=contents)
+            row += len(batch)
+
+    def compared(page: pd.Series, near: pd.Series) -> pd.Series:
+        pairs = ([None if x is None else [(y["role"], y["line"]) for y in x] for x in side] for side in (page, near))
+        return pd.Series([main_text(own, other) for own, other in zip(*pairs, strict=True)], dtype=object)
+
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
     path = F.coalesce(F.try_parse_url("url", F.lit("PATH")), F.lit(""))
-    order = ["host", "path", "url", "page_id"]
-    placed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
-    ranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def read() -> Iterator[tuple]:
-            for batch in batches:
-                for page_id, url, page, site, path in batch.itertuples(index=False, name=None):
-                    yield page_id, url, (site, path), lines(page or "")
-
-        def nearest(own: tuple, around: list[tuple | None]) -> list[tuple[int, str]] | None:
-            same = [x for x in around if x and x[2][0] and x[2][0] == own[2][0]]
-            return max(same, key=lambda x: len(commonprefix([x[2][1], own[2][1]])))[3] if same else None
-
-        before, own, done = None, None, []
-        for after in chain(read(), [None]):
-            if own:
-                done.append((own[0], own[1], main_text(own[3], nearest(own, [before, after]))))
-            before, own = own, after
-            if len(done) == 500:
-                yield pd.DataFrame(done, columns=["page_id", "url", "text"])
-                done = []
-        yield pd.DataFrame(done, columns=["page_id", "url", "text"])
-
-    return ranged.mapInPandas(compared, "page_id long, url string, text string")
+    folder = f"{require_checkpoint_dir(pages.sparkSession)}/pages-{uuid4().hex}"
+    placed = pages.select(F.col("page_id").cast("string"), "url", host.alias("host"), path.alias("path"), "html")
+    placed.mapInPandas(read, CUT).write.parquet(folder)
+    cut = pages.sparkSession.read.schema(CUT).parquet(folder).withColumn("page_id", F.col("page_id").cast("long"))
+    known = cut.where("text IS NOT NULL").select("page_id", "url", "text")
+    asking = cut.where("text IS NULL").select("row", "page_id", "url", "lines").join(partners(cut), "row", "left")
+    both = asking.join(cut.select(F.col("row").alias("near"), F.col("lines").alias("near_lines")), "near", "left")
+    text = F.pandas_udf(compared, "string")("lines", "near_lines")
+    return known.unionByName(both.select("page_id", "url", text.alias("text")))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
