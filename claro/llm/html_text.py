@@ -51,7 +51,6 @@ CUT = (
     "page_id string, url string, host string, path string, row long, text string, "
     "lines array<struct<role: int, line: string>>, content string"
 )
-COLUMNS = ["host", "path", "row", "content", "asks"]
 
 
 def role(tag: str, rest: str, within: int) -> int:
@@ -168,24 +167,42 @@ def partners(pages: DataFrame) -> DataFrame:
     """row and near: for each page without a text, the row of the page to compare it with.
 
     That is the nearest page before or after it by host and path that isn't a copy, whichever path has the longer common
-    beginning. Pages without a host, and those of a host with one content only, have none.
+    beginning. Pages without a host, and those of a host with one content only, have none. Each sorted partition also sees the
+    pages next to it in other partitions, so the result doesn't depend on where they are split.
     """
     order = ["host", "path", "url", "page_id", "row"]
     light = pages.select(*order, "content", F.col("text").isNull().alias("asks"))
-    ranged = light.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = light.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    placed = ranged.select("host", "path", "row", "content", "asks", "part").checkpoint()  # some 100 bytes for each page
+
+    def outer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if found := list(batches):
+            rows = pd.concat(found, ignore_index=True)
+            before, after = around(rows)
+            yield rows.iloc[sorted({0, after[0], before[-1], len(rows) - 1} - {-1, len(rows)})]
+
+    # The first and last page of each partition, each with the nearest one in it that isn't a copy, in order.
+    edges = placed.mapInPandas(outer, placed.schema).toPandas()
+    edge_before, edge_after = around(edges)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame(columns=COLUMNS), *batches], ignore_index=True)
+        if not (found := list(batches)):
+            return
+        part = found[0]["part"].iloc[0]
+        first, last = (int(np.searchsorted(edges["part"], part, side)) for side in ("left", "right"))
+        left = [i for i in (edge_before[first - 1], first - 1) if i >= 0] if first else []
+        right = [i for i in (last, edge_after[last]) if i < len(edges)] if last < len(edges) else []
+        rows = pd.concat([edges.iloc[left], *found, edges.iloc[right]], ignore_index=True)
         before, after = around(rows)
-        found = []
-        for i in np.flatnonzero(rows["asks"].to_numpy(bool)).tolist():
+        pairs = []
+        for i in np.flatnonzero(rows["asks"] & rows["part"].eq(part)).tolist():
             host, path = rows["host"][i], rows["path"][i]
             same = [j for j in (before[i], after[i]) if 0 <= j < len(rows) and host and rows["host"][j] == host]
             if same:
-                found.append((rows["row"][i], rows["row"][max(same, key=lambda j: len(commonprefix([rows["path"][j], path])))]))
-        yield pd.DataFrame(found, columns=["row", "near"])
+                pairs.append((rows["row"][i], rows["row"][max(same, key=lambda j: len(commonprefix([rows["path"][j], path])))]))
+        yield pd.DataFrame(pairs, columns=["row", "near"])
 
-    return ranged.select(*COLUMNS).mapInPandas(compared, "row long, near long")
+    return placed.mapInPandas(compared, "row long, near long")
 
 
 def extracted(pages: DataFrame) -> DataFrame:
