@@ -9,12 +9,14 @@ two disagree are counted in the result.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,9 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 MARKS = ".,!?*#$%&|;:)"
-RUNS_KEPT = 600_000
+CACHE_BYTES = 64 << 20  # of the runs a Python process remembers
+RUN_BYTES = 200  # what a remembered run takes besides its characters and ids
+BLOCK_RUNS = 50_000  # runs looked up at once
 
 
 class PieceCodec:
@@ -48,6 +52,7 @@ class PieceCodec:
         marks = "".join(re.escape(m) for m in MARKS if not any(re.search(f"[{LETTERS}]{re.escape(m)}", p) for p in self.ids))
         self.run = re.compile(f" +[{LETTERS}]+(?=[ \n{marks}])| +[^ \n]*|[\n{marks}][^ \n]*")
         self.runs: dict[str, bytes] = {}
+        self.cached = 0
         self.differing: set[str] = set()
 
     def merge(self, run: str) -> list[int]:
@@ -92,18 +97,49 @@ class PieceCodec:
             if own != (ids if run[0] == " " else ids[1:]):
                 self.differing.add(run)
             self.runs[run] = array("I", own).tobytes()
+            self.cached += RUN_BYTES + 4 * len(run) + 4 * len(own)
         self.runs[" "] = array("I", self.merge(" ")).tobytes()
 
+    def split(self, text: str) -> Iterator[list[str]]:
+        """The runs of a text, in blocks."""
+        spaced = " " + text.replace(SPACE, " ")
+        if len(spaced) <= BLOCK_RUNS:
+            yield self.run.findall(spaced)
+            return
+        found = (m[0] for m in self.run.finditer(spaced))
+        while block := list(islice(found, BLOCK_RUNS)):
+            yield block
+
     def encode(self, texts: list[str]) -> list[tuple[bytes, int]]:
-        """For each text its ids as little-endian 32-bit integers, and how many runs the library encodes otherwise."""
-        split = [self.run.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        if len(self.runs) > RUNS_KEPT:
-            self.runs.clear()
-        self.learn(set().union(*split) - self.runs.keys())
-        return [
-            (b"".join(map(self.runs.__getitem__, s)), sum(r in self.differing for r in s) if self.differing else 0)
-            for s in split
-        ]
+        """For each text its ids as little-endian 32-bit integers, and how many runs the library encodes otherwise.
+
+        Runs are learnt for many texts at once, and forgotten as soon as they take more than ``CACHE_BYTES``.
+        """
+        done: list[list[bytes]] = [[] for _ in texts]
+        differing = [0] * len(texts)
+        waiting: list[tuple[int, list[str]]] = []
+
+        def look_up() -> None:
+            if self.cached > CACHE_BYTES:
+                self.runs.clear()
+                self.differing.clear()
+                self.cached = 0
+            self.learn(set().union(*(runs for _, runs in waiting)).difference(self.runs))
+            for i, runs in waiting:
+                done[i].append(b"".join(map(self.runs.__getitem__, runs)))
+                differing[i] += sum(r in self.differing for r in runs) if self.differing else 0
+            waiting.clear()
+
+        held = 0
+        for i, text in enumerate(texts):
+            for block in self.split(text) if text else ():
+                waiting.append((i, block))
+                held += len(block)
+                if held >= BLOCK_RUNS:
+                    look_up()
+                    held = 0
+        look_up()
+        return [(b"".join(ids), n) for ids, n in zip(done, differing, strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; begin, end and other control ids have none."""
@@ -116,6 +152,15 @@ def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def coded(own: PieceCodec, texts: pd.Series, add_begin: bool, add_end: bool) -> Iterator[tuple[bytes, int]]:
+    """Packed ids and differing runs of each text, with the begin and end ids asked for."""
+    first = np.array([own.library.bos_id()] * add_begin, "<u4").tobytes()
+    last = np.array([own.library.eos_id()] * add_end, "<u4").tobytes()
+    for i in range(0, len(texts), 200):
+        for ids, differing in own.encode(texts.iloc[i : i + 200].fillna("").tolist()):
+            yield first + ids + last, differing
+
+
 def encoded(text: Column | str, model: bytes, add_begin: bool = False, add_end: bool = False) -> Column:
     """Struct of ``ids`` (little-endian unsigned 32-bit integers) and ``differing`` (runs the library encodes otherwise).
 
@@ -125,11 +170,8 @@ def encoded(text: Column | str, model: bytes, add_begin: bool = False, add_end:
     @F.pandas_udf("ids binary, differing long")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model)
-        first = np.array([own.library.bos_id()] * add_begin, "<u4").tobytes()
-        last = np.array([own.library.eos_id()] * add_end, "<u4").tobytes()
         for texts in batches:
-            done = [x for i in range(0, len(texts), 200) for x in own.encode(texts.iloc[i : i + 200].fillna("").tolist())]
-            yield pd.DataFrame({"ids": [first + x + last for x, _ in done], "differing": [n for _, n in done]})
+            yield pd.DataFrame(list(coded(own, texts, add_begin, add_end)), columns=["ids", "differing"])
 
     return encode(text)
 
@@ -146,6 +188,25 @@ def decoded(ids: Column | str, model: bytes) -> Column:
     return decode(ids)
 
 
+def digests(text: Column | str, model: bytes, add_begin: bool = False, add_end: bool = False) -> Column:
+    """Struct of the number of ids, their SHA-256, that of the decoded text (lower-case hex) and the differing runs.
+
+    Encoding, decoding and digesting share one Python stage, so a core needs one worker and ids never leave it.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, runs_differing long")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = codec(model)
+        for texts in batches:
+            rows = [
+                (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(np.frombuffer(ids, "<u4")).encode()).hexdigest(), differing)
+                for ids, differing in coded(own, texts, add_begin, add_end)
+            ]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "runs_differing"])
+
+    return digest(text)
+
+
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     """A vocabulary file of ``folder``, which defaults to the one that TOKENIZER_DIR names; tasks get its content."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -156,11 +217,4 @@ def token_digests(spark: SparkSession, tables: str, vocabulary: str | None = Non
     """Tokens of every document with begin and end ids: their number, their digest and the digest of the decoded text."""
     model = read_vocabulary("piece_bpe_32k.model", vocabulary)
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    coded = documents.select("doc_id", encoded("text", model, add_begin=True, add_end=True).alias("coded"))
-    return coded.select(
-        "doc_id",
-        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("coded.ids", 256).alias("ids_sha256"),
-        F.sha2(decoded("coded.ids", model), 256).alias("decoded_sha256"),
-        F.col("coded.differing").alias("runs_differing"),
-    )
+    return documents.select("doc_id", digests("text", model, add_begin=True, add_end=True).alias("told")).select("doc_id", "told.*")
