@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from claro.functions.text import WHITESPACE, col, parse_moment
 from claro.operators.ordering import rank_rows
+from claro.sources.storage import pending_folder, publish_folder
 
 BLANK_NAME = "sem_nome"
 EMPTY_NOTICE = "A leitura não trouxe registros; a base não foi gravada."
@@ -60,25 +61,24 @@ def repair_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
 def publish(df: DataFrame, path: str, manifest: dict) -> dict:
     """Write ``df`` as a zstd Parquet base at ``path`` and its manifest beside it; publish nothing for zero rows.
 
-    Spark's commit protocol makes the data appear only when the job succeeds (a failed write leaves no partial base);
-    the manifest is written after the data, as one JSON document, so a manifest always describes a complete base.
-    Returns the manifest as written, with ``registros`` and the publishing time, or with a notice when nothing was
+    Both are written to a pending folder beside ``path`` and appear there in one rename, so a stopped call leaves nothing in
+    the way of the next one. A base that has been published is never replaced. Returns the manifest as written, with ``registros`` and the publishing time, or with a notice when nothing was
     published.
     """
     if df.isEmpty():
         return {**manifest, "registros": 0, "avisos": list(manifest.get("avisos", [])) + [EMPTY_NOTICE]}
     spark = df.sparkSession
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{path}/dados")
-    written = spark.read.parquet(f"{path}/dados").count()
+    pending = pending_folder(path)
+    df.write.option("compression", "zstd").parquet(f"{pending}/dados")
+    written = spark.read.parquet(f"{pending}/dados").count()
     document = {
         **manifest,
         "registros": written,
         "colunas": df.columns,
         "baixado_em": datetime.now(timezone.utc).isoformat(),
     }
-    spark.createDataFrame([(json.dumps(document, ensure_ascii=False),)], "value string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(f"{path}/manifesto")
+    spark.createDataFrame([(json.dumps(document, ensure_ascii=False),)], "value string").coalesce(1).write.text(f"{pending}/manifesto")
+    publish_folder(spark, pending, path)
     return document
 
 

@@ -51,6 +51,12 @@ def save_parts(spark: SparkSession, job: str, out_dir: str | None = None, **part
     return folder
 
 
+def pending_folder(folder: str) -> str:
+    """A new folder beside ``folder``, which :func:`publish_folder` gives its name when all is written."""
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    return f"{parent}/_pending-{name}-{uuid.uuid4().hex}"
+
+
 def publish_folder(spark: SparkSession, pending: str, folder: str) -> None:
     """Give a finished folder its final name in one rename, so that readers see all of it or nothing."""
     path = spark._jvm.org.apache.hadoop.fs.Path

@@ -84,8 +84,8 @@ def leaves(obj):
 
 
 class BruteReads:
-    def __init__(self, tables_dir: str):
-        pages = pq.read_table(f"{tables_dir}/api_pages.parquet").to_pylist()
+    def __init__(self, tables_dir: str, table: str = "api_pages"):
+        pages = pq.read_table(f"{tables_dir}/{table}.parquet").to_pylist()
         catalog = pq.read_table(f"{tables_dir}/dataset_catalog.parquet").to_pylist()
         self.catalog = {c["dataset_id"]: c for c in catalog}
         best = {}
