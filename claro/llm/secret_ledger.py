@@ -112,9 +112,10 @@ def masked(text: Column, spans: Column) -> Column:
 
 def without_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents, with their columns, and every secret in a text masked."""
-    told = with_findings(documents.drop("spans"), update_ledger(documents, rules=rules), rules)
-    told = told.withColumn("text", masked(F.col("text"), F.col("spans")))
-    return told.select(*(c for c in documents.columns if c != "spans"))
+    own = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    told = with_findings(documents.select("text", own.alias("_row")), update_ledger(documents, rules=rules), rules)
+    text = masked(F.col("text"), F.col("spans"))
+    return told.select(*(text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in documents.columns))
 
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:

@@ -126,8 +126,8 @@ def without_near_duplicates(documents: DataFrame, bits: int = BITS) -> DataFrame
     Rows with the same id and text are one document.
     """
     groups = near_duplicates(documents, bits)
-    leading = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("leading_id")).distinct()
-    kept = documents.join(leading, F.col("doc_id").eqNullSafe(F.col("leading_id")), "left_semi")
+    leading = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    kept = documents.join(leading, documents["doc_id"].eqNullSafe(leading["doc_id"]), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])
 
 

@@ -3,6 +3,10 @@
 Only whole documents are labelled. Each sentence gets a probability from hashed words and byte n-grams of words, and a
 document is toxic unless none of its sentences is (noisy-or). Fitting that against the labels teaches the sentence scores,
 which then name the offending sentences.
+
+No sentence is quite free of suspicion, so over thousands of sentences a plain noisy-or would call any text toxic. Only
+sentences that are toxic rather than not are therefore combined; without any, the worst sentence speaks for the text. So the
+length of a text doesn't make it toxic, and every toxic text has a sentence to show.
 """
 
 from __future__ import annotations
@@ -74,9 +78,10 @@ class Reader:
         rows = self.words.rows([w for s in found for w in s])
         z = np.add.reduceat(self.words.score(rows).astype(float), np.cumsum(counts) - counts) + self.offset
         self.words.trim()
-        whole = float(-np.expm1(-np.logaddexp(0, z).sum()))
-        if whole < TOXIC_FROM:
-            return whole, []
+        offending = z[sigmoid(z) >= TOXIC_FROM]
+        if not len(offending):
+            return float(sigmoid(z.max())), []
+        whole = float(-np.expm1(-np.logaddexp(0, offending).sum()))
         spans, at = [], 0
         for match in SENTENCE.finditer(text):
             n = -(-len(match[0].encode().split()) // LONGEST)
