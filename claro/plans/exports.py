@@ -6,7 +6,9 @@ Each job returns the exported rows and writes its files to ``out_dir``, or to a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claro.functions.text import col
 from claro.operators import aggregate as agg
 from claro.operators import filters as flt
 from claro.plans.bases import OUTPATIENT, dengue, outpatient
@@ -57,3 +59,17 @@ def cap_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     rows, notice = ex.cap_rows(dengue(spark, tables_dir).select("nu_notific", "id_municip"))
     folder = save_parts(spark, "cap_export", out_dir, planilha=rows, notices=notice)
     return spark.read.parquet(f"{folder}/planilha")  # the rows written; a limit may choose others when run again
+
+
+def municipal_extracts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, cap: int = ex.SHEET_ROWS) -> DataFrame:
+    """Every municipality's dengue notifications, those it made and those of its residents, as CSV files for a spreadsheet.
+
+    A notification goes once to each of the two municipalities. Returns the records of all files, read back from them.
+    """
+    cases = dengue(spark, tables_dir)
+    resident = F.when(F.col("id_mn_resi") != "", F.col("id_mn_resi"))
+    places = F.array_distinct(F.array_compact(F.array("id_municip", resident)))
+    record = ex.csv_record([col(c) for c in cases.columns])
+    folder = f"{job_folder(spark, 'municipal_extracts', out_dir)}/extratos"
+    ex.write_csv_files(cases.select(record.alias("registro"), F.explode(places).alias("destino")), cases.columns, "destino", folder, cap)
+    return ex.read_csv_files(spark, cases.columns, "destino", folder)

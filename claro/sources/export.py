@@ -12,8 +12,9 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claro.functions.text import col, sanitize_cell
 from claro.operators.aggregate import COUNT, LEVEL
@@ -80,6 +81,29 @@ def export_detail_csv(df: DataFrame, path: str | None = None, sep: str = ";") ->
     return records
 
 
+def write_csv_files(records: DataFrame, columns: Sequence[str], key: str, path: str, cap: int = SHEET_ROWS, sep: str = ";") -> None:
+    """Write the CSV ``registro`` of every row under ``path`` in folders ``key=value``, each file with mark and header.
+
+    A file holds ``cap`` records at most. A key with many records is dealt over many files before they are counted, so no
+    task sees all of them.
+    """
+    sizes = records.groupBy(key).agg(F.ceil(F.count(F.lit(1)) * 2 / cap).alias("_deals"))
+    dealt = records.withColumn("_id", F.monotonically_increasing_id()).join(sizes, key)
+    dealt = dealt.withColumn("_deal", F.pmod(F.xxhash64("_id"), F.col("_deals")))
+    number = F.row_number().over(Window.partitionBy(key, "_deal").orderBy("_id"))
+    placed = dealt.select(key, F.concat_ws("-", "_deal", F.floor((number - 1) / cap)).alias("arquivo"), F.lit(1).alias("_k"), F.col("registro").alias("value"))
+    heads = placed.select(key, "arquivo").distinct().select(key, "arquivo", F.lit(0), F.lit(csv_header(columns, sep)))
+    lines = placed.unionAll(heads).repartition(key, "arquivo").sortWithinPartitions(key, "arquivo", "_k").drop("_k")
+    lines.write.partitionBy(key, "arquivo").option("lineSep", "\n").text(path)
+
+
+def read_csv_files(spark: SparkSession, columns: Sequence[str], key: str, path: str, sep: str = ";") -> DataFrame:
+    """The key and CSV ``registro`` of every record that :func:`write_csv_files` wrote, inner line breaks included."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, key)])
+    rows = spark.read.schema(schema).csv(path, sep=sep, quote='"', escape='"', header=True, multiLine=True, lineSep="\n", enforceSchema=True)
+    return rows.select(key, csv_record([col(c) for c in columns], sep).alias("registro"))
+
+
 def plain_number(x: Column) -> Column:
     """Decimal text with a point and no exponent; integral values without decimals."""
     as_text = x.cast("string")
@@ -236,7 +260,9 @@ __all__ = [
     "export_result_json",
     "export_summary_csv",
     "json_documents",
+    "read_csv_files",
     "sanitize_cells",
     "summary_csv_rows",
+    "write_csv_files",
     "write_single_text",
 ]

@@ -7,7 +7,7 @@ import glob
 import io
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -126,3 +126,22 @@ def test_detail_limit_and_projections(spark, odd):
     with pytest.raises(flt.UnknownColumnError):
         flt.select_strict(base, ["UF"])
     assert flt.select_strict(base, ["uf", "valor", "uf", "endereco_cep"]).columns == ["uf", "valor", "endereco_cep"]
+
+
+def test_municipal_extracts(spark, odd, scratch_dir):
+    rows = pq.read_table(f"{odd}/dengue_cases.parquet").to_pylist()
+    want = Counter()
+    for r in rows:
+        line = io.StringIO()
+        csv.writer(line, delimiter=";", lineterminator="").writerow(["" if v is None else v for v in r.values()])
+        want.update((place, line.getvalue()) for place in {r["id_municip"], r["id_mn_resi"]} - {None, ""})
+    got = exports.municipal_extracts(spark, odd, f"{scratch_dir}/extracts", cap=300).collect()
+    assert Counter((r.destino, r.registro) for r in got) == want
+    files = defaultdict(list)
+    for path in glob.glob(f"{scratch_dir}/extracts/extratos/destino=*/arquivo=*/part-*"):
+        with open(path, encoding="utf-8", newline="") as handle:
+            text = handle.read()
+        assert text.startswith("\ufeffnu_notific;") and text.endswith("\n")
+        files[path.split("destino=")[1].split("/")[0]].append(len(list(csv.reader(io.StringIO(text, newline=""), delimiter=";"))) - 1)
+    assert max(max(sizes) for sizes in files.values()) <= 300 and max(map(len, files.values())) > 1
+    assert {place: sum(sizes) for place, sizes in files.items()} == Counter(place for place, _ in want.elements())

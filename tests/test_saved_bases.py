@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from brute_reads import BruteReads, canonical, leaves
 
-from claro.plans import download
+from claro.plans import download, history
 from claro.sources import bases as sb
 from claro.sources import text_bases
 
@@ -110,3 +113,38 @@ def test_many_rows_keep_their_positions(spark, scratch_dir):
     got = text_bases.saved_rows(spark, f"{scratch_dir}/many", "run_id", columns).collect()
     assert len(got) == 30_000
     assert all(r.valores == [str(3 * (r.linha - 1) + r.run_id), None] for r in got)
+
+
+def test_record_history(case, scratch_dir):
+    spark, tables, plain = case
+    shown = defaultdict(list)
+    for table, reads in plain.items():
+        for run, base in reads.base.items():
+            moment = max(p["fetched_at"] for p in pq.read_table(f"{tables}/{table}.parquet", filters=[("run_id", "=", run), ("http_status", "=", 200)]).to_pylist())
+            name = "nu_notific" if base.endswith("-notificacoes") and base.startswith("vigilancia/") else "codigo_cnes" if base == "rede/estabelecimentos-saude" else "id"
+            name = "amostra" if base.startswith("laboratorio/") else name
+            last = {}
+            for _, _, record in reads.walk(run)[0]:
+                cells = dict(leaves(record))
+                if cells.get(name) is not None:
+                    last[cells[name]] = cells
+            for key, cells in last.items():
+                shown[base, key].append(((moment, table, run), cells))
+    want = {}
+    for (base, key), rows in shown.items():
+        versions = []
+        for (moment, *_), cells in sorted(rows, key=lambda r: r[0]):
+            if versions and versions[-1][1] == cells:
+                versions[-1][2] += 1
+            else:
+                versions.append([moment, cells, 1])
+        for n, (since, cells, count) in enumerate(versions, 1):
+            want[base, key, n] = (since, versions[n][0] if n < len(versions) else None, count, cells)
+    folder = f"{scratch_dir}/history-{os.path.basename(tables)}"
+    rows = history.record_history(spark, tables, folder).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        since, until, count, cells = want[r.base, r.chave, r.versao]
+        assert (r.leituras, r.valores) == (count, cells)
+        assert [t and t.timestamp() for t in (r.desde, r.ate)] == [t and t.replace(tzinfo=t.tzinfo or dt.timezone.utc).timestamp() for t in (since, until)]
+    assert sum(r.records for r in spark.read.parquet(f"{folder}/manifests").collect()) == len(shown)
