@@ -2,10 +2,10 @@
 
 A fingerprint has a bit set where more than half of the text's shingle hashes have it set. Two fingerprints within
 ``BITS`` differing bits differ in at most that many of their 8 bytes, so at least ``8 - BITS`` bytes match at their
-positions: the guaranteed count. Tallying matches pair by pair along lists of one byte value would read lists that grow
-with the table, so the inverted index has one list for every choice of so many positions and their bytes. Whoever shares
-a list reaches the count, and a list can differ only in the remaining bytes, which bounds it for any number of documents.
-Within a list the exact distance is checked, and what is linked is linked along a tree instead of pair by pair.
+positions: the guaranteed count. An inverted index by single bytes would read lists that grow with the table, so its lists
+hold the fingerprints that share two of their four pairs of bytes, which any two fingerprints with the guaranteed count do.
+Along a list the matching bytes of each pair of fingerprints are tallied, pairs below the guaranteed count are dropped, and
+the distance of the others is checked. What is linked is linked along a tree instead of pair by pair.
 
 Equal texts and equal fingerprints are one node from the start. Links become groups by repeated shuffles.
 """
@@ -59,10 +59,15 @@ def simhash(text: Column | str) -> Column:
 
 
 def postings(fingerprint: Column, bits: int = BITS) -> Column:
-    """The lists a fingerprint is in: for each choice of ``8 - bits`` byte positions, the positions and their bytes."""
+    """The lists a fingerprint is in: for each choice of ``4 - bits`` pairs of bytes, the pairs' number and their bytes.
+
+    ``bits`` differing bits leave that many of the four pairs untouched, so ``bits`` can be 3 at most.
+    """
+    if not 0 <= bits <= 3:
+        raise ValueError("fingerprints are linked at 0 to 3 differing bits")
     lists = []
-    for number, free in enumerate(combinations(range(8), bits)):
-        mask = sum(0xFF << 8 * p for p in range(8) if p not in free)
+    for number, shared in enumerate(combinations(range(4), 4 - bits)):
+        mask = sum(0xFFFF << 16 * p for p in shared)
         signed = mask - (1 << 64) if mask >> 63 else mask
         lists.append(F.struct(F.lit(number).cast("byte").alias("positions"), fingerprint.bitwiseAND(F.lit(signed)).alias("bytes")))
     return F.array(*lists)
@@ -71,17 +76,21 @@ def postings(fingerprint: Column, bits: int = BITS) -> Column:
 def near(values: np.ndarray, bits: int) -> np.ndarray:
     """(smaller, larger) pairs that join all values within ``bits`` of one another into trees; values are unsorted longs.
 
-    Distances are taken one value against the rest not yet reached, so memory stays in proportion to the list.
+    One value is taken at a time against the rest not yet reached, so memory stays in proportion to the list: first their
+    matching bytes are tallied, then the distance of those with ``8 - bits`` matches or more is taken.
     """
     rest, links = np.unique(values), []
     while len(rest) > 1:
         queue, rest = [rest[0]], rest[1:]
         while queue and len(rest):
             at = queue.pop()
-            close = np.bitwise_count((rest ^ at).view(np.uint64)) <= bits
+            unlike = (rest ^ at).view(np.uint64)
+            matches = (unlike.view(np.uint8).reshape(-1, 8) == 0).sum(1)
+            close = np.flatnonzero(matches >= 8 - bits)
+            close = close[np.bitwise_count(unlike[close]) <= bits]
             queue += rest[close].tolist()
             links += [(at, x) for x in rest[close].tolist()]
-            rest = rest[~close]
+            rest = np.delete(rest, close)
     return np.array(links, np.int64).reshape(-1, 2)
 
 
@@ -90,7 +99,7 @@ def links(fingerprints: DataFrame, bits: int = BITS) -> DataFrame:
     listed = fingerprints.select("fingerprint", F.explode(postings(F.col("fingerprint"), bits)).alias("list"))
     shared = (
         listed.groupBy("list")
-        .agg(F.collect_list("fingerprint").alias("members"))  # the free bytes bound it: most lists hold one or two
+        .agg(F.collect_list("fingerprint").alias("members"))  # they share 32 of 64 bits: most lists hold one or two
         .where(F.size("members") > 1)
     )
 
