@@ -37,6 +37,7 @@ RULES = (
 BASE = ("assign", "access", "hex")
 MASK = "[secret]"
 SPANS = "array<struct<start:bigint,place:int,end:bigint,kind:string>>"
+LEDGER = f"blob binary, version string, spans {SPANS}"
 
 
 def version(rules: tuple[Rule, ...]) -> str:
@@ -118,10 +119,30 @@ def without_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Da
     return told.select(*(text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in documents.columns))
 
 
-def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """Secrets of every document: counts of the base kinds, a digest of their spans, and all spans as text."""
+def stored_ledger(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The ledger kept in a folder, or None where there is none yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.schema(LEDGER).parquet(folder)
+
+
+def extend_ledger(documents: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan the texts that the ledger in ``folder`` lacks under these rules, add them to it and return all of it."""
+    spark = documents.sparkSession
+    held = stored_ledger(spark, folder)
+    update_ledger(documents, spark.createDataFrame([], LEDGER) if held is None else held, rules).write.mode("append").parquet(folder)
+    return spark.read.schema(LEDGER).parquet(folder)
+
+
+def secret_spans(spark: SparkSession, tables: str, ledger: str | None = None) -> DataFrame:
+    """Secrets of every document: counts of the base kinds, a digest of their spans, and all spans as text.
+
+    With a ``ledger`` folder, only texts that earlier runs haven't scanned under the same rules are scanned, and added to it.
+    """
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    held = with_findings(documents, update_ledger(documents)).drop("text")
+    known = update_ledger(documents) if ledger is None else extend_ledger(documents, ledger)
+    held = with_findings(documents, known).drop("text")
 
     def told(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
