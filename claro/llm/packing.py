@@ -33,7 +33,7 @@ CAPACITY, END = 4096, 1
 ROWS = 2048  # pieces handed on together where they are read
 WORDS_KEPT = 1_200_000
 WORD = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+(?=[.,!?*#$%&|;:])|[^ \t\n\r\x0b\x0c]+")
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, no_id boolean, piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds(dict):
@@ -206,14 +206,14 @@ def packed(documents: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) ->
     def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, rows, met = word_ids(vocabulary), [], Counter()
         part = TaskContext.get().partitionId()
-        columns = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
+        columns = ["doc_id", "no_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, no_id, text in zip(batch["doc_id"], batch["no_id"], batch["text"], strict=True):
                 ids = words.encode(text or "")
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[at : at + 4 * capacity]
                     n = len(piece) // 4
-                    rows.append((doc_id, k, at // 4, n, crc32(piece), part, met[n]))
+                    rows.append((doc_id, no_id, k, at // 4, n, crc32(piece), part, met[n]))
                     met[n] += 1
                 if len(rows) >= ROWS:
                     yield pd.DataFrame(rows, columns=columns)
@@ -221,7 +221,8 @@ def packed(documents: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) ->
         yield pd.DataFrame(rows, columns=columns)
 
     require_checkpoint_dir(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    doc_id = F.col("doc_id").cast("long")  # a null beside them would make pandas round long ids
+    texts = documents.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNull().alias("no_id"), "text")
     pieces = texts.mapInPandas(tokenized, PIECES + ", part int, nth long").checkpoint()  # some 50 bytes for each piece
     parts = pieces.groupBy("length", "part").count()
     plan = places({r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("count").alias("n")).collect()}, capacity)
@@ -236,7 +237,7 @@ def packed(documents: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) ->
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = parts.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     numbered = pieces.join(before, ["length", "part"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
-    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
+    return numbered.select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
 
 
 def packed_documents(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
