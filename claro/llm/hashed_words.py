@@ -61,12 +61,15 @@ class WordDesign:
     def __init__(self, groups: list[list[bytes]], sizes: tuple[int, ...]) -> None:
         """groups: the words of each scored unit (a document or a sentence); none may be empty."""
         table: dict[bytes, int] = {}
-        self.rows = np.array([table.setdefault(w, len(table)) for g in groups for w in g], np.int64)
+        self.rows = np.fromiter((table.setdefault(w, len(table)) for g in groups for w in g), np.int32)
         self.lengths = np.array([len(g) for g in groups])
         self.starts = np.cumsum(self.lengths) - self.lengths
-        found = [buckets(w, sizes) for w in table]
-        self.features = np.array([b for f in found for b in f], np.int64)
-        self.counts = np.array([len(f) for f in found])
+        features, counts = array("i"), array("i")  # lists of numbers would take ten times the memory
+        for word in table:
+            found = buckets(word, sizes)
+            features.extend(found)
+            counts.append(len(found))
+        self.features, self.counts = np.array(features), np.array(counts, np.int64)
         self.firsts = np.cumsum(self.counts) - self.counts
         self.hashes = np.array([crc32(w) for w in table], np.uint32)
 
