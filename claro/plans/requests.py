@@ -3,9 +3,10 @@
 
 Running requests one by one would be one Spark job per request. Instead requests are grouped by *signature* — the
 sorted filter columns and the sorted group columns — and each base is scanned once: every row emits one
-``(signature, filter key, group key)`` cell per signature of its base, cells are pre-aggregated (count and sums, with
-map-side partial aggregation), and the requests join the aggregated cells on ``(signature, filter key)``. The work
-grows with the base and the number of distinct signatures, not with the number of requests.
+``(signature, filter key, group key)`` cell per signature of its base, cells whose filter key no request asks for are
+dropped, the rest are aggregated (count and sums, with map-side partial aggregation), and the requests join the result on
+``(signature, filter key)``. The work grows with the base and the number of distinct signatures, not with the number of
+requests, and only rows that answer a request are grouped.
 
 A request is ``erro`` when its filter text is invalid, it names a column its base lacks (names are exact and
 case-sensitive), or a group column clashes with an output name (``registros``, ``soma_<column>``).
@@ -103,7 +104,8 @@ def _answers_for_base(base_df: DataFrame, mine: DataFrame, signatures: list, sum
     numbers = [num(col(s)).alias(f"_n{j}") for j, s in enumerate(summed)]
     used = sorted({c for f, g in signatures for c in list(f) + list(g)} | set(summed))
     exploded = spread(base_df.select(*[col(c) for c in used])).select(F.explode(cells).alias("c"), *numbers).select("c.*", *[f"_n{j}" for j in range(len(summed))])
-    cube = exploded.groupBy("sig", "fkey", "gkey").agg(
+    wanted = exploded.join(asked.select("sig", "fkey").distinct(), ["sig", "fkey"], "left_semi")
+    cube = wanted.groupBy("sig", "fkey", "gkey").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.sum(f"_n{j}").alias(f"_s{j}") for j in range(len(summed))]
     )
     per_key = cube.groupBy("sig", "fkey").agg(
