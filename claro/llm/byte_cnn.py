@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from claro.llm.labelled import Adam, calibrate, labelled_sample, remainder, sigmoid
 
-WIDTH, FILTERS, STRIDE = 8, 16, 2
-HALF = 256  # filter positions in half a chunk
+WIDTH, FILTERS = 8, 16
+HALF = 512  # bytes in half a chunk
 HIGH_FROM = 0.7
-SEGMENT = 1 << 20  # filter positions worked on at once
+SEGMENT = 1 << 20  # bytes worked on at once
 
 
 @dataclass
@@ -35,17 +35,17 @@ class ByteNetwork:
     shift: float = 0.0
 
     def responses(self, data: np.ndarray, first: int, last: int) -> np.ndarray:
-        """Of filter positions first to last, STRIDE bytes apart: the filters' responses."""
-        total = self.filters[0][data[first * STRIDE : last * STRIDE : STRIDE]]
+        """The filters' responses where they start at bytes first to last."""
+        total = self.filters[0][data[first:last]]
         for j in range(1, WIDTH):
-            total += self.filters[j][data[first * STRIDE + j : last * STRIDE + j : STRIDE]]
+            total += self.filters[j][data[first + j : last + j]]
         return total
 
     def chunks(self, text: str, where: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(bytes, each chunk's largest responses, and their positions if asked for)."""
         raw = text.encode()
-        n = max(1, -(-len(raw) // STRIDE))
-        data = np.zeros(n * STRIDE + WIDTH, np.uint8)
+        n = max(1, len(raw))
+        data = np.zeros(n + WIDTH, np.uint8)
         data[: len(raw)] = np.frombuffer(raw, np.uint8)
         best, places = [], []
         for first in range(0, n, SEGMENT):
@@ -103,7 +103,7 @@ def fit(sample: pd.DataFrame, epochs: int = 6, batch: int = 32, seed: int = 7) -
                 error = balance[i] * float(sigmoid((bent @ net.mix).mean() + bias[0]) - y[i]) / batch
                 back = error / len(best) * net.mix * (1 - bent * bent)
                 for j in range(WIDTH):
-                    np.add.at(slopes[0][j], (data[spots * STRIDE + j], np.arange(FILTERS)), back)
+                    np.add.at(slopes[0][j], (data[spots + j], np.arange(FILTERS)), back)
                 slopes[1][:] += back.sum(0)
                 slopes[2][:] += error * bent.mean(0)
                 slopes[3][0] += error
