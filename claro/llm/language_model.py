@@ -102,22 +102,18 @@ def added(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return inverse, np.bincount(inverse, counts).astype("<u8"), np.array([len(k) for k in keys])
 
 
-def corpus_size(documents: DataFrame, parts: int) -> tuple[int, int]:
-    """Words in the training texts with their end tokens, and how many are distinct; of rows (text, trained)."""
+def corpus_size(texts: DataFrame) -> tuple[int, int]:
+    """Words of the texts with their end tokens, and how many are distinct."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, trained = block_keys(batch["text"], batch["trained"])
-            if keys:
-                yield pd.DataFrame(list(Tally(np.concatenate(keys), trained).rows(0, 1, parts)), columns=["source", "size", "part", "keys", "counts"])
+            if len(batch):
+                keys, counts = np.unique(np.concatenate([word_keys().of(t) for t in batch["text"]]), return_counts=True)
+                yield pd.DataFrame({"word": keys.view(np.int64), "n": counts})
 
-    def summed(part: pd.DataFrame) -> pd.DataFrame:
-        _, totals, _ = added(part)
-        return pd.DataFrame({"words": [int(totals.sum())], "distinct": [int((totals > 0).sum())]})
-
-    sizes = documents.mapInPandas(counted, COUNTS).groupBy("part").applyInPandas(summed, "words long, distinct long")
-    words, distinct = sizes.agg(F.sum("words"), F.sum("distinct")).first()
-    return words or 0, distinct or 0
+    counts = texts.select("text").mapInPandas(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words, distinct = counts.agg(F.sum("n"), F.count("n")).first()
+    return words or 0, distinct
 
 
 def traverse(arcs: list[float], roots: list[float], backoffs: list[float]) -> float:
@@ -138,11 +134,12 @@ def scores(documents: DataFrame, trained: Column) -> DataFrame:
 
     A null or empty text is its end token alone. base_score adds log10 P(w) over the tokens. Repeated rows stay.
     """
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = documents.select("doc_id", "text", trained.alias("trained"))
-    words, distinct = corpus_size(rows.select("text", "trained"), parts)
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(words // BLOCK_WORDS + 1))).repartition(parts, "block")
-    ranges = 2 * words // PART_KEYS + 1
+    least = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    doc_id = F.col("doc_id").cast("long")  # a null beside them would make pandas round long ids
+    rows = documents.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNull().alias("no_id"), "text", trained.alias("trained"))
+    words, distinct = corpus_size(rows.where("trained"))
+    blocks, ranges = words // BLOCK_WORDS + 1, 2 * words // PART_KEYS + 1
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(max(least, 2 * blocks), "block")
 
     def asked(block: pd.DataFrame) -> pd.DataFrame:
         keys, mark = block_keys(block["text"], block["trained"])
@@ -174,12 +171,14 @@ def scores(documents: DataFrame, trained: Column) -> DataFrame:
             told.append((len(own), int((c > 0).sum()), words, float(root.sum()), traverse(arcs.tolist(), root.tolist(), backoffs.tolist())))
             at, pair_at = at + len(own), pair_at + len(two)
         told = pd.DataFrame(told, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
-        return pd.concat([block[["doc_id"]].reset_index(drop=True), told], axis=1)
+        return pd.concat([block[["doc_id", "no_id"]].reset_index(drop=True), told], axis=1)
 
-    sums = dealt.groupBy("block").applyInPandas(asked, COUNTS).groupBy("size", "part").applyInPandas(answered, "source long, size int, part int, totals binary")
-    return dealt.groupBy("block").cogroup(sums.groupBy("source")).applyInPandas(
-        scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    counts = dealt.groupBy("block").applyInPandas(asked, COUNTS).repartition(max(least, 4 * ranges), "size", "part")
+    sums = counts.groupBy("size", "part").applyInPandas(answered, "source long, size int, part int, totals binary")
+    told = dealt.groupBy("block").cogroup(sums.groupBy("source")).applyInPandas(
+        scored, "doc_id long, no_id boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
+    return told.withColumn("doc_id", F.when(~F.col("no_id"), F.col("doc_id"))).drop("no_id")
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
