@@ -1,10 +1,11 @@
 """Main text of web pages, by comparing pages whose addresses are near.
 
 Pages of one site share their frame: menus, notices, footers. Each page is cut into lines of text, one for each block, and
-paired with the page of its host whose path is nearest. Lines in their longest common subsequence are the frame and go. Two
-pages may also hold the same article, so lines inside an article element are never taken for frame, and lines inside a
-menu, form or the like never for text, shared or not. Names of classes prove nothing: inside an article, those that speak of
-adverts, comments and the like only let the comparison decide.
+compared with the pages of its host whose paths are nearest, up to ``NEAR`` on each side. A line is frame and goes if it is in
+the longest common subsequence with every one of them; passages that only some of them repeat stay. Lines inside an article
+element are never taken for frame, and lines inside a menu, form or the like never for text, shared or not. Names of classes
+prove little: inside an article, those that speak of adverts, comments and the like only let the comparison decide. On a page
+without an article element such parts go if they hold less text than the rest, else the comparison decides there too.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import md5
-from os.path import commonprefix
 from uuid import uuid4
 
 import numpy as np
@@ -30,7 +30,7 @@ TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that begin a new line of text.
 BLOCKS = set(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 "
@@ -45,7 +45,8 @@ FRAME_WORDS = set(
     "sidebar social sponsored subscribe widget".split()
 )
 ARTICLES = {"article", "main"}
-OPEN, ARTICLE, FRAME, DOUBTFUL = range(4)
+OPEN, ARTICLE, FRAME, DOUBTFUL, NAMED = range(5)
+NEAR = 3
 #: Pages cut into lines, without those that no comparison needs; ``content`` is the same for copies.
 CUT = (
     "page_id string, url string, host string, path string, row long, text string, "
@@ -59,9 +60,10 @@ def role(tag: str, rest: str, within: int) -> int:
         return FRAME
     if tag in ARTICLES:
         return ARTICLE
-    if within == ARTICLE and "=" in rest:
-        words = {w for found in NAMED.findall(rest) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-        return DOUBTFUL if words & FRAME_WORDS else ARTICLE
+    if within in (OPEN, ARTICLE) and "=" in rest:
+        words = {w for found in NAMES.findall(rest) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+        if words & FRAME_WORDS:
+            return DOUBTFUL if within == ARTICLE else NAMED
     return within
 
 
@@ -136,19 +138,32 @@ def common(one: list[str], two: list[str]) -> set[int]:
     return found
 
 
-def undecided(page: list[tuple[int, str]]) -> bool:
-    """Whether the text of a page depends on the page beside it."""
-    roles = {r for r, _ in page}
-    return DOUBTFUL in roles if ARTICLE in roles else OPEN in roles and DOUBTFUL not in roles
+def apart(page: list[tuple[int, str]]) -> bool:
+    """Whether parts named like frame, outside an article, hold less text than the rest, so that their names are believed."""
+    named, rest = (sum(len(x) for r, x in page if r == own) for own in (NAMED, OPEN))
+    return named < rest
 
 
-def main_text(page: list[tuple[int, str]], near: list[tuple[int, str]] | None) -> str:
-    """The text of a page given as lines, beside its nearest page if it has one."""
+def candidates(page: list[tuple[int, str]]) -> list[tuple[bool, str]]:
+    """The lines that may be text, in order, each with whether a comparison must decide it."""
     roles = {r for r, _ in page}
-    own = [(r, x) for r, x in page if r in ((ARTICLE, DOUBTFUL) if roles & {ARTICLE, DOUBTFUL} else (OPEN,))]
-    asked = [i for i, (r, _) in enumerate(own) if r == OPEN or r == DOUBTFUL and ARTICLE in roles]
-    shared = common([own[i][1] for i in asked], [x for r, x in near if r != ARTICLE]) if near else set()
-    frame = {asked[i] for i in shared}
+    if roles & {ARTICLE, DOUBTFUL}:
+        return [(r == DOUBTFUL and ARTICLE in roles, x) for r, x in page if r in (ARTICLE, DOUBTFUL)]
+    believed = apart(page)
+    return [(True, x) for r, x in page if r == OPEN or r == NAMED and not believed]
+
+
+def main_text(page: list[tuple[int, str]], near: list[list[tuple[int, str]]]) -> str:
+    """The text of a page given as lines, beside the pages near it, if any."""
+    own = candidates(page)
+    asked = [i for i, (ask, _) in enumerate(own) if ask]
+    marked = any(r == ARTICLE for r, _ in page)
+    for other in near:
+        # An advert that only the other page has may quote this one's text.
+        passed = {ARTICLE} if marked or not apart(other) else {ARTICLE, NAMED}
+        shared = common([own[i][1] for i in asked], [x for r, x in other if r not in passed])
+        asked = [i for k, i in enumerate(asked) if k in shared]
+    frame = set(asked) if near else set()
     return "\n".join(x for i, (_, x) in enumerate(own) if i not in frame)
 
 
@@ -163,25 +178,34 @@ def around(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return starts[run] - 1, np.append(starts, len(rows))[run + 1]
 
 
+def chain(start: int, onward: np.ndarray, steps: int = NEAR) -> list[int]:
+    """``start`` and up to ``steps`` places reached from it by following ``onward``, those outside it left out."""
+    found = []
+    while 0 <= start < len(onward) and len(found) <= steps:
+        found.append(int(start))
+        start = onward[start]
+    return found
+
+
 def partners(pages: DataFrame) -> DataFrame:
-    """row and near: for each page without a text, the row of the page to compare it with.
+    """row and near: for each page without a text, the rows of the pages to compare it with.
 
-    That is the nearest page before or after it by host and path that isn't a copy, whichever path has the longer common
-    beginning. Pages without a host, and those of a host with one content only, have none. Each sorted partition also sees the
+    Those are the nearest pages before and after it by host and path, copies of a page counted once and its own copies left
+    out. Pages without a host, and those of a host with one content only, have none. Each sorted partition also sees the
     pages next to it in other partitions, so the result doesn't depend on where they are split.
     """
     order = ["host", "path", "url", "page_id", "row"]
     light = pages.select(*order, "content", F.col("text").isNull().alias("asks"))
     ranged = light.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
-    placed = ranged.select("host", "path", "row", "content", "asks", "part").checkpoint()  # some 100 bytes for each page
+    placed = ranged.select("host", "row", "content", "asks", "part").checkpoint()  # some 100 bytes for each page
 
     def outer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if found := list(batches):
             rows = pd.concat(found, ignore_index=True)
             before, after = around(rows)
-            yield rows.iloc[sorted({0, after[0], before[-1], len(rows) - 1} - {-1, len(rows)})]
+            yield rows.iloc[sorted({*chain(0, after), *chain(len(rows) - 1, before)})]
 
-    # The first and last page of each partition, each with the nearest one in it that isn't a copy, in order.
+    # The first and last pages of each partition, copies counted once, in order: at most 2 * NEAR + 2 for each.
     edges = placed.mapInPandas(outer, placed.schema).toPandas()
     edge_before, edge_after = around(edges)
 
@@ -190,16 +214,15 @@ def partners(pages: DataFrame) -> DataFrame:
             return
         part = found[0]["part"].iloc[0]
         first, last = (int(np.searchsorted(edges["part"], part, side)) for side in ("left", "right"))
-        left = [i for i in (edge_before[first - 1], first - 1) if i >= 0] if first else []
-        right = [i for i in (last, edge_after[last]) if i < len(edges)] if last < len(edges) else []
-        rows = pd.concat([edges.iloc[left], *found, edges.iloc[right]], ignore_index=True)
+        left, right = chain(first - 1, edge_before), chain(last, edge_after)
+        rows = pd.concat([edges.iloc[left[::-1]], *found, edges.iloc[right]], ignore_index=True)
         before, after = around(rows)
+        hosts, contents, ids = (rows[c].tolist() for c in ("host", "content", "row"))
         pairs = []
         for i in np.flatnonzero(rows["asks"] & rows["part"].eq(part)).tolist():
-            host, path = rows["host"][i], rows["path"][i]
-            same = [j for j in (before[i], after[i]) if 0 <= j < len(rows) and host and rows["host"][j] == host]
-            if same:
-                pairs.append((rows["row"][i], rows["row"][max(same, key=lambda j: len(commonprefix([rows["path"][j], path])))]))
+            for j in chain(i, before)[1:] + chain(i, after)[1:]:
+                if hosts[i] and hosts[j] == hosts[i] and contents[j] != contents[i]:
+                    pairs.append((ids[i], ids[j]))
         yield pd.DataFrame(pairs, columns=["row", "near"])
 
     return placed.mapInPandas(compared, "row long, near long")
@@ -218,16 +241,19 @@ def extracted(pages: DataFrame) -> DataFrame:
             texts, rest, contents = [], [], []
             for page in batch.pop("html"):
                 found = lines(page or "")
-                known = not undecided(found)
-                texts.append(main_text(found, None) if known else None)
+                known = not any(ask for ask, _ in candidates(found))
+                texts.append(main_text(found, []) if known else None)
                 rest.append([{"role": r, "line": x} for r, x in found if not known or r != ARTICLE])
-                contents.append(md5("\n".join(x for r, x in found if r != FRAME).encode("utf-8", "replace")).hexdigest())
+                contents.append(md5("\n".join(x for _, x in candidates(found)).encode("utf-8", "replace")).hexdigest())
             yield batch.assign(row=range(row, row + len(batch)), text=texts, lines=rest, content=contents)
             row += len(batch)
 
-    def compared(page: pd.Series, near: pd.Series) -> pd.Series:
-        pairs = ([None if x is None else [(y["role"], y["line"]) for y in x] for x in side] for side in (page, near))
-        return pd.Series([main_text(own, other) for own, other in zip(*pairs, strict=True)], dtype=object)
+    def compared(pages: pd.Series, near: pd.Series) -> pd.Series:
+        def plain(page: list[dict]) -> list[tuple[int, str]]:
+            return [(x["role"], x["line"]) for x in page]
+
+        told = [main_text(plain(page), [plain(x["lines"]) for x in others]) for page, others in zip(pages, near, strict=True)]
+        return pd.Series(told, dtype=object)
 
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
     path = F.coalesce(F.try_parse_url("url", F.lit("PATH")), F.lit(""))
@@ -236,9 +262,10 @@ def extracted(pages: DataFrame) -> DataFrame:
     placed.mapInPandas(read, CUT).write.parquet(folder)
     cut = pages.sparkSession.read.schema(CUT).parquet(folder).withColumn("page_id", F.col("page_id").cast("long"))
     known = cut.where("text IS NOT NULL").select("page_id", "url", "text")
-    asking = cut.where("text IS NULL").select("row", "page_id", "url", "lines").join(partners(cut), "row", "left")
-    both = asking.join(cut.select(F.col("row").alias("near"), F.col("lines").alias("near_lines")), "near", "left")
-    text = F.pandas_udf(compared, "string")("lines", "near_lines")
+    beside = partners(cut).join(cut.select(F.col("row").alias("near"), "lines"), "near")
+    beside = beside.groupBy("row").agg(F.collect_list(F.struct("lines")).alias("near"))  # 2 * NEAR pages at most
+    both = cut.where("text IS NULL").select("row", "page_id", "url", "lines").join(beside, "row", "left")
+    text = F.pandas_udf(compared, "string")("lines", F.coalesce("near", F.array().cast("array<struct<lines: array<struct<role: int, line: string>>>>")))
     return known.unionByName(both.select("page_id", "url", text.alias("text")))
 
 
