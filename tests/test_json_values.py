@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
+from claro.functions.json_values import _in_parts
 from claro.operators import records as rc
 from claro.sources import pages as sp
 
@@ -57,3 +59,17 @@ def test_leaves_keep_numbers_and_depth(spark):
         ("j.k", " x "),
         ("z" + ".k" * 12 + ".x", "1.5"),
     ]
+
+
+def test_answers_leave_in_parts():
+    texts = pa.array(["ab", "c", None, "defgh", "i", "jk"])
+    parts = list(_in_parts(lambda text: text, pa.string(), chars=3)([(texts,), (texts[:1],)]))
+    assert [p.to_pylist() for p in parts] == [["ab", "c"], [None, "defgh"], ["i", "jk"], ["ab"]]
+
+
+def test_a_body_is_parsed_once(spark, capsys):
+    bodies = spark.createDataFrame([(1, b, "itens") for b in [*BODIES, None]], "run_id int, body string, chave_lista string")
+    records = sp.explode_records(sp.with_records(bodies), ["run_id"])
+    assert records.count() == sum(n or 0 for n in BODIES.values())
+    records.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
