@@ -148,3 +148,18 @@ def test_record_history(case, scratch_dir):
         assert (r.leituras, r.valores) == (count, cells)
         assert [t and t.timestamp() for t in (r.desde, r.ate)] == [t and t.replace(tzinfo=t.tzinfo or dt.timezone.utc).timestamp() for t in (since, until)]
     assert sum(r.records for r in spark.read.parquet(f"{folder}/manifests").collect()) == len(shown)
+
+
+def test_bases_of_many_layouts_are_read_in_one_scan(spark, scratch_dir, capsys):
+    wanted = {n: ([f"c{n}", "Nome" if n % 2 else "nome", "z"], [str(n), None, "fim"]) for n in range(1, 6)}
+    leaves = [(n, 1, [(c, v) for c, v in zip(columns, cells)]) for n, (columns, cells) in wanted.items()]
+    rows = spark.createDataFrame(leaves, "run_id bigint, pos int, leaves array<struct<name:string,value:string>>")
+    names = spark.createDataFrame([(n, i, c, c) for n, (columns, _) in wanted.items() for i, c in enumerate(columns)], "run_id bigint, ordinal int, original string, final string")
+    text_bases.write_bases(rows, names, "run_id", ["pos"], f"{scratch_dir}/layouts")
+    columns = spark.createDataFrame([(n, c) for n, (c, _) in wanted.items()], "run_id bigint, columns array<string>")
+    saved = text_bases.saved_rows(spark, f"{scratch_dir}/layouts", "run_id", columns)
+    capsys.readouterr()
+    saved.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 2  # rows and the sizes of files
+    assert {r.run_id: (r.linha, r.valores) for r in saved.collect()} == {n: (1, cells) for n, (_, cells) in wanted.items()}
+    assert text_bases.saved_rows(spark, f"{scratch_dir}/no bases", "run_id", columns.limit(0)).count() == 0
