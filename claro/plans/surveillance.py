@@ -41,38 +41,41 @@ def filled(name: str) -> Column:
 
 
 def date_cell(name: str) -> Column:
-    """A date written YYYY-MM-DD (midnight may follow) or DD/MM/YYYY that the calendar has; null otherwise."""
-    text = filled(name)
-    iso = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?\z")
-    local = text.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
-    written = F.when(iso, F.substring(text, 1, 10)).when(local, F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)))
-    return F.when(~written.startswith("0000"), F.try_to_date(written, "yyyy-MM-dd"))
+    """A date written YYYY-MM-DD (midnight may follow) or DD/MM/YYYY that the calendar has; null otherwise.
+
+    Each step reads the text once: Spark writes an expression out again at every place that names it.
+    """
+    iso = F.regexp_replace(trim_ws(name), r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
+    return F.regexp_extract(iso, r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(T00:00:00)?\z", 1).try_cast("date")
 
 
 def sex_cell(name: str) -> Column:
     """M, F or I, written in either case."""
-    text = filled(name)
+    text = trim_ws(name)
     return F.when(text.rlike(r"\A[MFImfi]\z"), F.upper(text))
 
 
 def typed_cells() -> dict[str, tuple[str, Column]]:
     """Typed column -> (source, value) of every cell that may be unreadable."""
-    state, age = filled("sg_uf_not"), filled("nu_idade_n")
+    state = trim_ws("sg_uf_not")
     return {name: (source, date_cell(source)) for name, source in DATES.items()} | {
         "uf": ("sg_uf_not", F.when(state.rlike(r"\A[A-Za-z]{2}\z"), F.upper(state))),
         "sexo": ("cs_sexo", sex_cell("cs_sexo")),
-        "idade": ("nu_idade_n", F.when(age.rlike(r"\A4[0-9]{3}\z"), F.substring(age, 2, 3).try_cast("int"))),
+        "idade": ("nu_idade_n", F.regexp_extract(trim_ws("nu_idade_n"), r"\A4([0-9]{3})\z", 1).try_cast("int")),
     }
 
 
 def typed_notifications(cases: DataFrame) -> DataFrame:
     """One typed row for each distinct row of the all-text base, with its unreadable cells as (coluna, texto)."""
     cells = typed_cells()
-    unread = F.array(*(F.when(filled(source).isNotNull() & value.isNull(), F.struct(F.lit(source).alias("coluna"), F.col(source).alias("texto"))) for source, value in cells.values()))
-    return cases.distinct().select(
+    texts = ["nu_notific", "id_municip", "classi_fin", "evolucao"]
+    sources = [source for source, _ in cells.values()]
+    read = cases.distinct().select(*texts, *sources, *(value.alias(name) for name, (_, value) in cells.items()))
+    unread = F.array(*(F.when((trim_ws(source) != "") & F.col(name).isNull(), F.struct(F.lit(source).alias("coluna"), F.col(source).alias("texto"))) for name, (source, _) in cells.items()))
+    return read.select(
         filled("nu_notific").alias("nu_notific"),
         filled("id_municip").alias("id_municip"),
-        *(value.alias(name) for name, (_, value) in cells.items()),
+        *cells,
         filled("classi_fin").alias("classi_fin"),
         filled("evolucao").alias("evolucao"),
         F.filter(unread, lambda cell: cell.isNotNull()).alias("celulas"),

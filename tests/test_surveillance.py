@@ -68,6 +68,10 @@ def test_odd_dates(spark):
     assert [r[0] for r in rows.select(sv.date_cell("t")).collect()] == [day(t) for t in texts]
 
 
+def test_date_cells_read_their_text_once():
+    assert str(sv.date_cell("t")).count("trim(") == 1
+
+
 def test_repeated_notifications(spark, odd, cases):
     people = defaultdict(lambda: defaultdict(set))
     for r in cases:
