@@ -17,7 +17,7 @@ from claro.functions.numbers import num
 from claro.functions.text import fold, trim_ws
 from claro.plans.bases import CONFIRMED_DENGUE, FACILITIES, dengue, outpatient
 from claro.sources.storage import materialize, save_parts
-from claro.sources.tables import read_table
+from claro.sources.tables import distinct_rows, read_table
 
 DEATHS = ["2", "3"]  # outcomes of notified deaths from dengue
 #: Typed column -> its source, for dates.
@@ -70,7 +70,7 @@ def typed_notifications(cases: DataFrame) -> DataFrame:
     cells = typed_cells()
     texts = ["nu_notific", "id_municip", "classi_fin", "evolucao"]
     sources = [source for source, _ in cells.values()]
-    read = cases.distinct().select(*texts, *sources, *(value.alias(name) for name, (_, value) in cells.items()))
+    read = distinct_rows(cases).select(*texts, *sources, *(value.alias(name) for name, (_, value) in cells.items()))
     unread = F.array(*(F.when((trim_ws(source) != "") & F.col(name).isNull(), F.struct(F.lit(source).alias("coluna"), F.col(source).alias("texto"))) for name, (source, _) in cells.items()))
     return read.select(
         filled("nu_notific").alias("nu_notific"),

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claro.plans import surveillance as sv
+from claro.sources.tables import distinct_rows
 
 CONFIRMED = {"10", "11", "12"}
 
@@ -72,6 +73,15 @@ def test_date_cells_read_their_text_once():
     assert str(sv.date_cell("t")).count("trim(") == 1
 
 
+def test_distinct_rows_are_gathered_after_they_are_dealt_out(spark, capsys):
+    rows = spark.range(40).selectExpr("cast(id % 7 as string) a", "if(id % 7 = 0, null, 'x') b").repartition(20)
+    distinct_rows(rows).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(a")
+    found = [tuple(r) for r in distinct_rows(rows).collect()]
+    assert len(found) == 7 and set(found) == {tuple(r) for r in rows.collect()}
+
+
 def test_repeated_notifications(spark, odd, cases):
     people = defaultdict(lambda: defaultdict(set))
     for r in cases:
