@@ -43,6 +43,15 @@ def test_profile_matches_pandas(spark, request, which):
             assert r.exemplo is None
 
 
+def test_approximate_profile_sorts_no_cells(spark, capsys):
+    rows = spark.createDataFrame([("10", " "), ("2", None), (" ", ""), (None, " ")], "a string, b string")
+    profile = prof.profile_columns(rows, approximate=True)
+    found = [(r.coluna, r.distintos, r.nulos, r.preenchidos, r.numerica, r.exemplo) for r in profile.orderBy("ordinal").collect()]
+    assert found == [("a", 3, 1, 2, True, "10"), ("b", 2, 1, 0, False, "")]
+    profile.explain()
+    assert "SortAggregate(key=[ordinal" not in capsys.readouterr().out
+
+
 def test_approximate_distinct_within_five_percent(spark, small):
     df = frame(small, "dengue_cases")
     got = {r.coluna: r.distintos for r in bases.distinct_counts_approx(spark, small).collect()}
