@@ -2,11 +2,12 @@
 (rows, groups, sums) against its base.
 
 Running requests one by one would be one Spark job per request. Instead requests are grouped by *signature* — the
-sorted filter columns and the sorted group columns — and each base is scanned once: every row emits one
-``(signature, filter key, group key)`` cell per signature of its base, cells whose filter key no request asks for are
-dropped, the rest are aggregated (count and sums, with map-side partial aggregation), and the requests join the result on
-``(signature, filter key)``. The work grows with the base and the number of distinct signatures, not with the number of
-requests, and only rows that answer a request are grouped.
+sorted filter columns and the sorted group columns — and each base is scanned once: rows that agree in every filtered or
+grouped column are counted and summed together, each such combination gives one ``(signature, filter key, group key)`` cell
+per signature of its base, cells are added up, and the requests join the result on ``(signature, filter key)``. Only sums
+are shuffled, partly added before they leave a task, so neither many signatures nor a request without filters, which every
+row answers, gathers the rows of a base. The work grows with the base and the number of distinct signatures, not with the
+number of requests.
 
 A request is ``erro`` when its filter text is invalid, it names a column its base lacks (names are exact and
 case-sensitive), or a group column clashes with an output name (``registros``, ``soma_<column>``).
@@ -101,22 +102,25 @@ def _answers_for_base(base_df: DataFrame, mine: DataFrame, signatures: list, sum
         "somar",
         F.transform("_f", lambda k: F.element_at("filtros", k)).alias("fkey"),
     )
-    numbers = [num(col(s)).alias(f"_n{j}") for j, s in enumerate(summed)]
-    used = sorted({c for f, g in signatures for c in list(f) + list(g)} | set(summed))
-    exploded = spread(base_df.select(*[col(c) for c in used])).select(F.explode(cells).alias("c"), *numbers).select("c.*", *[f"_n{j}" for j in range(len(summed))])
-    wanted = exploded.join(asked.select("sig", "fkey").distinct(), ["sig", "fkey"], "left_semi")
-    cube = wanted.groupBy("sig", "fkey", "gkey").agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.sum(f"_n{j}").alias(f"_s{j}") for j in range(len(summed))]
+    sums = [f"_s{j}" for j in range(len(summed))]
+    keys = sorted({c for f, g in signatures for c in list(f) + list(g)})
+    rows = spread(base_df.select(*[col(c) for c in sorted({*keys, *summed})]))
+    combined = rows.groupBy(*[col(c) for c in keys]).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(num(col(c))).alias(s) for c, s in zip(summed, sums)]
+    )
+    combined = combined.filter("_rows > 0")  # without keys, an empty base gives a row too
+    cube = combined.select(F.explode(cells).alias("c"), "_rows", *sums).groupBy("c.sig", "c.fkey", "c.gkey").agg(
+        F.sum("_rows").alias("_rows"), *[F.sum(s).alias(s) for s in sums]
     )
     per_key = cube.groupBy("sig", "fkey").agg(
         F.sum("_rows").alias("registros"),
         F.count(F.lit(1)).alias("grupos"),
-        *[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(len(summed))],
+        *[F.sum(s).alias(s) for s in sums],
     )
     joined = asked.join(per_key, ["sig", "fkey"], "left")
     sums_by_name = F.map_from_arrays(
         F.array(*[F.lit(s) for s in summed]).cast("array<string>"),
-        F.array(*[F.coalesce(F.col(f"_s{j}"), F.lit(0.0)) for j in range(len(summed))]).cast("array<double>"),
+        F.array(*[F.coalesce(F.col(s), F.lit(0.0)) for s in sums]).cast("array<double>"),
     )
     somas = F.map_from_entries(
         F.transform("somar", lambda s: F.struct(s, F.coalesce(F.try_element_at(sums_by_name, s), F.lit(0.0))))

@@ -8,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from claro.plans.requests import run_saved_requests
+from claro.plans.requests import _answers_for_base, parse_requests, run_saved_requests
 from tests.brute_numbers import py_num
 
 WS = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
@@ -87,3 +87,22 @@ def test_requests_match_one_by_one(spark, which, request):
             total = sum(x for x in (py_num(v) for v in rows[s]) if x is not None)
             assert math.isclose(g.somas[s], total, rel_tol=1e-9, abs_tol=1e-6), (r, s)
         assert set(g.somas) == set(sums)
+
+
+def test_rows_are_summed_before_they_are_split_into_signatures(spark):
+    base = spark.createDataFrame([("2024", "SP", "1,5")] * 50 + [("2023", None, "n/d")], "ano string, uf string, valor string")
+    texts = "request_id bigint, base string, filtros_texto string, colunas_texto string, agrupar_texto string, somar_texto string"
+    mine = parse_requests(spark.createDataFrame([(1, "b", "", "", "uf", "valor"), (2, "b", "ano=2024", "", "", ""), (3, "b", "ano=1999", "", "", "valor")], texts))
+    signatures = [([], ["uf"]), (["ano"], [])]
+    answers = _answers_for_base(base, mine, signatures, ["valor"])
+    assert {r.request_id: (r.registros, r.grupos, r.somas) for r in answers.collect()} == {1: (51, 2, {"valor": 75.0}), 2: (50, 1, {}), 3: (0, 0, {"valor": 0.0})}
+    plan = answers._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    split = next(i for i, line in enumerate(plan) if "Generate explode" in line)
+    scan = next(i for i, line in enumerate(plan) if i > split and "LogicalRDD" in line)
+    assert any("Aggregate" in line for line in plan[split:scan])
+
+
+def test_requests_without_filters_or_groups_on_an_empty_base(spark):
+    base = spark.createDataFrame([], "ano string")
+    mine = parse_requests(spark.createDataFrame([(1, "b", "", "", "", "")], "request_id bigint, base string, filtros_texto string, colunas_texto string, agrupar_texto string, somar_texto string"))
+    assert [(r.registros, r.grupos) for r in _answers_for_base(base, mine, [([], [])], []).collect()] == [(0, 0)]
